@@ -89,18 +89,25 @@ def pivot_ranks(ranked: DataFrame, by: Sequence[str], label: str, slots: Mapping
 def row_index(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), index_col: str = "row_index") -> DataFrame:
     """Number rows 0..n-1 (per ``group`` when given) in ``order``, without a single-task window.
 
-    The rows are range-partitioned and sorted by ``group + order``. Each
+    The rows are range-partitioned and sorted by ``group + order`` and
+    checkpointed to the shared checkpoint folder. Each
     partition tags its rows with its id and a running id, a small table of
     per-(partition, group) counts gives every partition its starting offset,
     and the index is offset plus position. Only that table, one row per
     partition and group, is shuffled a second time. The numbering is exact for
     any data size; ties in ``order`` are numbered in an arbitrary but fixed order.
     """
+    from tidemill.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     group_cols = [F.col(g) for g in group]
+    # Tagged once and checkpointed: both uses below must see the very same
+    # partition ids, which a recomputed range partitioning does not promise.
     tagged = (
         df.orderBy(*[c.asc_nulls_last() for c in group_cols], *order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_CNT), F.min(_MID).alias(_MIN))
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
