@@ -118,5 +118,5 @@ def quarantine(messages: DataFrame) -> DataFrame:
     """Messages no route accepts, unchanged, with the reason."""
     parsed = messages.withColumn("__doc", F.try_parse_json(F.col("payload")))
     return parsed.withColumn("reason", quarantine_reason(F.col("__doc"))).filter(F.col("reason").isNotNull()).select(
-        *MESSAGE_COLUMNS, "reason"
+        "event_id", "ts", "kind", "payload", "reason"
     )
