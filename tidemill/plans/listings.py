@@ -172,18 +172,29 @@ def _strict_guard(value: Column, bad: Column, what: str) -> Column:
 
 
 def clean_listings(cards: DataFrame, strict: bool = True) -> DataFrame:
-    """Kept cards to listing columns; the page columns of ``cards`` are passed through."""
-    full, off, discount = price_fields("shown_price", "struck_price")
+    """Kept cards to listing columns; the page columns of ``cards`` are passed through.
+
+    Each price text is parsed once into its own column first, so the full
+    price, reduced price and discount reuse it instead of parsing again.
+    """
+    cards = cards.withColumns({"__shown_p": price_rupiah("shown_price"), "__struck_p": price_rupiah("struck_price")})
+    has_struck = F.col("struck_price").isNotNull()
+    full = F.when(has_struck, F.col("__struck_p")).otherwise(F.col("__shown_p"))
+    off = F.when(has_struck, F.col("__shown_p")).otherwise(F.lit(0).cast("bigint"))
+    discount = F.when(has_struck, F.col("__struck_p") - F.col("__shown_p")).otherwise(F.lit(0).cast("bigint"))
     rating = average_rating("ratings")
     if strict:
-        bad_price = F.col("shown_price").isNull() | price_is_bad("shown_price") | price_is_bad("struck_price")
+        bad_price = (
+            F.col("__shown_p").isNull()
+            | (F.col("struck_price").isNotNull() & F.col("__struck_p").isNull())
+        )
         full = _strict_guard(full, bad_price, "price")
         missing_shop = F.col("shop_loc").isNull() | F.col("shop_name").isNull()
         shop_loc = _strict_guard(F.col("shop_loc"), missing_shop, "shop")
         rating = _strict_guard(rating, rating_is_bad("ratings"), "rating")
     else:
         shop_loc = F.col("shop_loc")
-    passthrough = [c for c in cards.columns if c not in CARD_STRUCT.fieldNames() and c != "card_pos"]
+    passthrough = [c for c in cards.columns if c not in CARD_STRUCT.fieldNames() and c != "card_pos" and not c.startswith("__")]
     return cards.select(
         *passthrough,
         "card_pos",
