@@ -146,7 +146,9 @@ def rating_tables_audit(ratings: DataFrame, tags: DataFrame, movies: DataFrame,
     on_scale = F.col("rating").isin(*RATING_SCALE)
     pairs = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
     users = ratings.groupBy("userId").agg(F.count_distinct("movieId").alias("m"))
-    used = ratings.select("movieId").unionByName(tags.select("movieId"))
+    # Distinct before the anti join: each map task sends one row per movie, so a
+    # movie holding a large share of all ratings does not land whole in one task.
+    used = ratings.select("movieId").unionByName(tags.select("movieId")).distinct()
     attrs = movie_attributes(movies)
     known = F.array(*[F.lit(g) for g in (*KNOWN_GENRES, NO_GENRES)])
     unknown_genre = (F.size(F.array_except(F.col("genre_list"), known)) > 0) | (
