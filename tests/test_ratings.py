@@ -67,6 +67,15 @@ def test_features_take_latest_rating_and_count_pairs_once(spark):
     assert (2, 99) not in got
 
 
+def test_user_genre_profile_counts_latest_rating_once_per_genre(spark):
+    ratings, _, movies, _ = small_tables(spark)
+    movies = movies.unionByName(spark.createDataFrame([(14, "E (2010)", "Drama|Drama|Noir")], R.MOVIES_SCHEMA))
+    ratings = ratings.unionByName(spark.createDataFrame([(1, 14, 2.0, 300), (1, 12, 4.0, 1)], R.RATINGS_SCHEMA))
+    got = {(r["userId"], r["genre"]): (r["n_ratings"], r["mean_rating"]) for r in R.user_genre_profile(movies, ratings).collect()}
+    # Movie 12 has no genres and movie 99 is not in the catalog, so neither shows up.
+    assert got == {(1, "Drama"): (2, (3.5 + 2.0) / 2), (1, "Noir"): (2, (5.5 + 2.0) / 2), (2, "Drama"): (1, 3.3)}
+
+
 def test_tag_features_normalise_and_count(spark):
     _, tags, *_ = small_tables(spark)
     got = {(r["movieId"], r["tag"]): (r["uses"], r["users"]) for r in R.tag_features(tags).collect()}
@@ -112,7 +121,7 @@ def test_genre_stats_count_each_movie_genre_once(spark):
 
 @pytest.mark.parametrize("name", [
     "MOVIE_ATTRIBUTES", "MOVIE_LINK_URLS", "RATINGS_ENRICH", "USER_RATING_STATS", "MOVIE_RATING_STATS",
-    "GENRE_RATING_STATS", "RATING_FEATURES", "TAG_FEATURES", "MOVIE_TOP_TAGS",
+    "GENRE_RATING_STATS", "RATING_FEATURES", "TAG_FEATURES", "MOVIE_TOP_TAGS", "USER_GENRE_PROFILE",
 ])
 def test_jobs_match_reference_sql(spark, sf001, name):
     job = getattr(R, name.lower() + "_job")

@@ -138,10 +138,29 @@ def test_top_k_plan_limits_before_shuffle_and_filters_reach_scan(spark, sf001):
     assert "PythonUDF" not in plan_text(q2) and "ArrowEvalPython" not in plan_text(q2)
 
 
+def test_year_over_year_skips_gaps_and_sets_nulls_last(spark):
+    rows = [
+        (2019, "A", "10", "Dollars", "Mining", "Level 1"),
+        (2019, "A", "5", "Dollars", "Mining", "Level 3"),
+        (2021, "A", "40", "Dollars", "Mining", "Level 1"),
+        (2022, "A", "C", "Dollars", "Mining", "Level 1"),
+        (None, "A", "7", "Dollars", "Mining", "Level 1"),
+        (2020, "A", "1", "dollars", "Mining", "Level 1"),
+        (2020, "B", "-3", "Dollars", "Mining", "Level 1"),
+    ]
+    got = {(r["Variable_name"], r["Year"]): tuple(r)[3:] for r in S.survey_year_over_year(survey_rows(spark, rows)).collect()}
+    assert got == {
+        ("A", 2019): (15, None, None, None),
+        ("A", 2021): (40, 2019, 15, 25),
+        ("A", None): (7, 2021, 40, -33),
+        ("B", 2020): (-3, None, None, None),
+    }
+
+
 @pytest.mark.parametrize("name", [
     "EQUITY_BY_INDUSTRY", "EQUITY_GRAND_TOTAL", "TOTAL_BY_VARIABLE", "TOTAL_BY_INDUSTRY_LEVEL",
     "TOTAL_BY_INDUSTRY_YEAR", "DOLLAR_ROWS_RANKED", "TOP_BOTTOM_BY_YEAR", "SURVEY_TOP_INDUSTRIES_BY_YEAR",
-    "SURVEY_VALUE_PARSE", "SURVEY_VALUE_AUDIT",
+    "SURVEY_VALUE_PARSE", "SURVEY_VALUE_AUDIT", "SURVEY_YEAR_OVER_YEAR",
 ])
 def test_reports_match_reference_sql(spark, sf001, name):
     job = getattr(S, name.lower() + "_job")

@@ -228,6 +228,21 @@ def genre_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and catalog genre: the user's latest ratings of movies carrying it, and their mean.
+
+    A content feature for the recommender. Ratings are reduced to the latest
+    per (user, movie) first, and each movie's genres are de-duplicated, so a
+    rating counts once per genre of its movie. Ratings of movies missing from
+    the catalog have no genre and are left out.
+    """
+    latest = latest_ratings(ratings).select("userId", "movieId", "rating")
+    movie_genres = movie_attributes(movies).select("movieId", F.explode(F.array_distinct("genre_list")).alias("genre"))
+    return latest.join(movie_genres, "movieId").groupBy("userId", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    )
+
+
 # --- Training features ---------------------------------------------------------------------------
 
 
@@ -358,6 +373,11 @@ def genre_rating_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return genre_rating_stats(read_rating_table(spark, source_dir, "movies"), read_rating_table(spark, source_dir, "ratings"))
 
 
+def user_genre_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-user genre profile over the stored movies and ratings."""
+    return user_genre_profile(read_rating_table(spark, source_dir, "movies"), read_rating_table(spark, source_dir, "ratings"))
+
+
 def rating_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating features of the stored ratings, written as a table in a fresh folder and read back."""
     from tidemill.session import scratch_path
@@ -470,3 +490,16 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 3
 """
+
+USER_GENRE_PROFILE_SQL = f"""
+WITH latest AS (
+    SELECT userId, movieId, arg_max(rating, ("timestamp", rating)) AS rating
+    FROM movie_ratings WHERE rating IS NOT NULL GROUP BY 1, 2
+),
+mg AS (
+    SELECT movieId, unnest(list_distinct(genre_list)) AS genre FROM ({MOVIE_ATTRIBUTES_SQL})
+)
+SELECT l.userId, mg.genre, count(*) AS n_ratings, avg(l.rating) AS mean_rating
+FROM latest l JOIN mg ON mg.movieId = l.movieId
+GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -227,6 +227,32 @@ def survey_top_industries_by_year(survey: DataFrame, k: int = 3, units: str = DO
     return ranked.select("Year", F.col("rank").cast("int").alias("rank"), "Industry_Name", "total")
 
 
+def survey_year_over_year(survey: DataFrame, units: str = DOLLARS, strict: bool = True) -> DataFrame:
+    """Per industry name and variable, each year's dollar total beside the previous year that has rows.
+
+    Rows are first summed to one total per (industry, variable, year), so the
+    window over a series holds one row per year, never raw rows. Years are
+    ordered ascending with NULL last; the first year of a series has no
+    previous year.
+    """
+    totals = (
+        dollar_rows(survey, units, strict=strict)
+        .groupBy(NAME, VARIABLE, "Year")
+        .agg(F.sum("value").alias("total"))
+    )
+    series = Window.partitionBy(NAME, VARIABLE).orderBy(F.col("Year").asc_nulls_last())
+    prev_total = F.lag("total").over(series)
+    return totals.select(
+        F.col(NAME).alias("Industry_Name"),
+        VARIABLE,
+        "Year",
+        "total",
+        F.lag("Year").over(series).alias("prev_year"),
+        prev_total.alias("prev_total"),
+        (F.col("total") - prev_total).alias("change"),
+    )
+
+
 # --- Measure audits -----------------------------------------------------------------------------
 
 
@@ -371,6 +397,11 @@ def survey_top_industries_by_year_job(spark: SparkSession, source_dir: str) -> D
     return survey_top_industries_by_year(read_survey(spark, source_dir), strict=False)
 
 
+def survey_year_over_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year dollar totals per industry and variable over the stored survey table, lenient."""
+    return survey_year_over_year(read_survey(spark, source_dir), strict=False)
+
+
 def survey_value_parse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value classes of every stored survey row."""
     return survey_value_parse(read_survey(spark, source_dir))
@@ -516,3 +547,15 @@ SELECT "Units", count(*) AS n_rows,
        count(*) FILTER (WHERE s = 'number') AS n_number
 FROM classed GROUP BY 1
 """
+
+SURVEY_YEAR_OVER_YEAR_SQL = f"""
+WITH {_PARSED_SURVEY},
+t AS (
+    SELECT "Industry_name_NZSIOC" AS "Industry_Name", "Variable_name", "Year", CAST(SUM(num) AS BIGINT) AS total
+    FROM dollar GROUP BY 1, 2, 3
+)
+SELECT "Industry_Name", "Variable_name", "Year", total,
+       lag("Year") OVER w AS prev_year, lag(total) OVER w AS prev_total, total - lag(total) OVER w AS change
+FROM t
+WINDOW w AS (PARTITION BY "Industry_Name", "Variable_name" ORDER BY "Year" ASC NULLS LAST)
+"""
