@@ -189,8 +189,10 @@ def test_json_export_lines_and_arrays(spark, tmp_out):
     df = pages_df(spark, [page(*[card(name=f"P{i}", loc=None if i == 2 else "L") for i in range(5)])])
     listings = L.extract_listings(df, strict=False, keep=("page_id", "crawl_id", "category", "page_no"))
     L.export_listings_json(listings, f"{tmp_out}/lines")
-    first = open(glob.glob(f"{tmp_out}/lines/part-*.json")[0], encoding="utf-8").readline()
-    assert set(json.loads(first)) == set(L.LISTING_COLUMNS)
+    # A partition without rows may leave an empty part file; every line of every part is one listing.
+    lines = [ln for f in glob.glob(f"{tmp_out}/lines/part-*.json") for ln in open(f, encoding="utf-8").read().splitlines()]
+    objs = [json.loads(ln) for ln in lines]
+    assert len(objs) == 5 and all(set(o) == set(L.LISTING_COLUMNS) for o in objs)
     L.export_listings_json(listings, f"{tmp_out}/arrays", array_rows=2)
     files = sorted(glob.glob(f"{tmp_out}/arrays/chunk=*/part-*"))
     arrays = [json.loads(open(f, encoding="utf-8").read()) for f in files]

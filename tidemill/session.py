@@ -31,14 +31,18 @@ def build_session(app_name: str = "tidemill", master: str | None = None, conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder is
-    created and registered, so later ``checkpoint()`` calls work the same way.
+    When a local session has none (a local run or a test), a fresh local
+    folder is created and registered, so later ``checkpoint()`` calls work the
+    same way. A cluster session without one is an error: a folder on one
+    machine cannot hold data that every executor must read back.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
