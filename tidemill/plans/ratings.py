@@ -247,17 +247,28 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per (userId, movieId): the rating of the latest timestamp, ties to the larger rating."""
+    """One row per (userId, movieId): the rating of the latest timestamp, ties to the larger rating.
+
+    The winner is kept as one struct, so every use of this table plans the
+    same aggregate whatever columns it reads, and Spark reuses one shuffle.
+    """
     return (
         ratings.filter(F.col("rating").isNotNull())
         .groupBy("userId", "movieId")
-        .agg(F.max_by("rating", F.struct("timestamp", "rating")).alias("rating"), F.max("timestamp").alias("timestamp"))
+        .agg(F.max(F.struct("timestamp", "rating")).alias("__w"))
+        .select("userId", "movieId", F.col("__w.rating").alias("rating"), F.col("__w.timestamp").alias("timestamp"))
     )
 
 
 def rating_features(ratings: DataFrame) -> DataFrame:
-    """Latest rating per pair with the user's and the movie's pair counts and mean ratings."""
-    latest = latest_ratings(ratings)
+    """Latest rating per pair with the user's and the movie's pair counts and mean ratings.
+
+    Both keys are required up front (the inner joins drop NULL keys anyway), so
+    the three uses of the latest pairs plan the same scan and aggregate, and
+    the shuffle of the rating table runs once and is reused.
+    """
+    keyed = ratings.filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+    latest = latest_ratings(keyed)
     users = latest.groupBy("userId").agg(F.count(F.lit(1)).alias("user_n"), F.avg("rating").alias("user_mean"))
     items = latest.groupBy("movieId").agg(F.count(F.lit(1)).alias("movie_n"), F.avg("rating").alias("movie_mean"))
     return latest.join(users, "userId").join(items, "movieId").select(
