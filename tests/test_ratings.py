@@ -137,3 +137,16 @@ def test_load_rating_tables_replaces_earlier_load(spark, tmp_out):
     first = {r["table"]: r["n_rows"] for r in R.load_rating_tables(spark, paths, f"{tmp_out}/wh").collect()}
     second = {r["table"]: r["n_rows"] for r in R.load_rating_tables(spark, paths, f"{tmp_out}/wh").collect()}
     assert first == second == {"ratings": 7, "tags": 7, "movies": 4, "links": 2}
+
+
+def test_audit_pair_rules_match_sql_on_stored_tables(spark, sf001):
+    tables = [R.read_rating_table(spark, sf001, k) for k in ("ratings", "tags", "movies", "links")]
+    got = {r["rule"]: r["violations"] for r in R.rating_tables_audit(*tables).collect()}
+    con = duck(sf001)
+    thin = con.execute(
+        "SELECT count(*) FROM (SELECT userId FROM movie_ratings GROUP BY userId HAVING count(DISTINCT movieId) < 20)"
+    ).fetchone()[0]
+    repeats = con.execute(
+        "SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM movie_ratings GROUP BY userId, movieId)"
+    ).fetchone()[0]
+    assert (got["user_under_20"], got["duplicate_rating"]) == (thin, repeats)

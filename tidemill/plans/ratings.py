@@ -145,7 +145,8 @@ def rating_tables_audit(ratings: DataFrame, tags: DataFrame, movies: DataFrame,
     catalog = movies.select("movieId")
     on_scale = F.col("rating").isin(*RATING_SCALE)
     pairs = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
-    users = ratings.groupBy("userId").agg(F.count_distinct("movieId").alias("m"))
+    # One row per pair already, so distinct movies per user need no second pass over the ratings.
+    users = pairs.groupBy("userId").agg(F.count("movieId").alias("m"))
     # Distinct before the anti join: each map task sends one row per movie, so a
     # movie holding a large share of all ratings does not land whole in one task.
     used = ratings.select("movieId").unionByName(tags.select("movieId")).distinct()
