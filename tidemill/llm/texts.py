@@ -14,7 +14,16 @@ WHITE = b" \t\n\v\f\r"
 _IS_WHITE = np.isin(np.arange(256), list(WHITE))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 64, 256, dtype=np.uint64)
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the entropy of 64-bit hashes over all their bits."""
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return h ^ (h >> np.uint64(32))
+
+
+_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * _FACTOR)
 _BYTE_CODES[list(WHITE)] = 0
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
@@ -36,13 +45,6 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Spread the entropy of 64-bit hashes over all their bits."""
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> np.uint64(32))
-
-
 def powers(factor: np.uint64, n: int) -> np.ndarray:
     """factor**0 to factor**(n-1), modulo 2**64."""
     out = np.full(n, factor, np.uint64)
