@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.texts import WordHashes, mixed, slices, text_bytes, window_hashes
@@ -132,13 +132,15 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return sent.groupBy("bucket").applyInArrow(match, "id long, start long, words long")
 
 
-def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _rows(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
     last = F.lit((1 << 63) - 1)
-    return docs.select(F.coalesce(F.col(id_column).cast("long"), last).alias("id"), F.col(text_column).cast("string").alias("text"))
+    return docs.select(F.coalesce(F.col(id_column).cast("long"), last).alias("id"), F.col(text_column).cast("string").alias("text"), *more)
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20) -> DataFrame:
-    """Per input row: the id column, ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by one space).
+def without_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20, carry: list[str] | None = None,
+) -> DataFrame:
+    """Per input row: the id column, ``n_words``, ``n_removed``, ``kept`` (the words left, joined by one space) and ``carried`` (a struct of the columns named).
 
     A null text has no words. Rows that share an id (a null one counts as the
     largest) are versions of one document: they never repeat each other at the
@@ -146,8 +148,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spans = repeated_spans(docs, id_column, text_column, window)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "words")).alias("spans"))
-    rows = _rows(docs, id_column, text_column).join(spans, "id", "left").select(
-        "id", "text", F.col("spans.start").alias("starts"), F.col("spans.words").alias("lengths"))
+    carried = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("struct<none:int>")
+    rows = _rows(docs, id_column, text_column, carried.alias("carried")).join(spans, "id", "left").select(
+        "id", "text", "carried", F.col("spans.start").alias("starts"), F.col("spans.words").alias("lengths"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -163,10 +166,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 out.append((n, n - len(words), b" ".join(words).decode()))
             n, removed, kept = zip(*out)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["id", "n_words", "n_removed", "kept"])
+                [part.column("id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), part.column("carried")],
+                ["id", "n_words", "n_removed", "kept", "carried"])
 
-    done = rows.mapInArrow(remove, "id long, n_words long, n_removed long, kept string")
+    done = rows.mapInArrow(remove, f"id long, n_words long, n_removed long, kept string, carried {rows.schema['carried'].dataType.simpleString()}")
     return done.withColumn("id", F.nullif("id", F.lit((1 << 63) - 1))).withColumnRenamed("id", id_column)
 
 

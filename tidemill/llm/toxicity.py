@@ -177,6 +177,20 @@ def score(docs: DataFrame, model: tuple[dict[str, float], np.ndarray], id_column
     return _matched(rows, stems, ["id"]).select(F.col("id").alias(id_column), (1 / (1 + F.exp(-total))).alias("score"))
 
 
+def without_toxic(docs: DataFrame, model: tuple[dict[str, float], np.ndarray], text_column: str = "text", limit: float = 0.3) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``limit``; nothing is shuffled."""
+    stems, weights = model
+    schema = docs.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grammar = Grammar(stems)
+        for part in slices(batches, text_column):
+            sums = np.array([grammar(t or "") for t in part.column(text_column).to_pylist()])
+            yield part.filter(pa.array(1 / (1 + np.exp(-(sums @ weights[:5] + weights[5]))) < limit))
+
+    return docs.mapInArrow(run, schema)
+
+
 def held_out(id_column: str = "doc_id", parts: int = 4, part: int = 2):
     """Whether a row is kept from training: one part in four by a checksum of its id."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % parts == part, F.lit(False))
