@@ -129,7 +129,9 @@ def samples(docs: DataFrame, text_column: str = "text", documents: int = 2000, l
     taken; a hash of the text picks them, so the choice repeats.
     """
     text = F.col(text_column).cast("string")
-    some = docs.select(text.alias("text")).where(F.length("text") <= longest).orderBy(F.xxhash64("text"), "text").limit(documents)
+    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("mark")).where(F.length("text") <= longest)
+    last = texts.select("mark").distinct().orderBy("mark").limit(documents).agg(F.max("mark")).first()[0]
+    some = texts.where(F.col("mark") <= F.lit(last)).groupBy("mark").agg(F.first("text").alias("text"))
     ordinary = some.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("string"))
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     made = docs.sparkSession.range(20_000).select(
