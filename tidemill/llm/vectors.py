@@ -19,7 +19,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def sample(rows: DataFrame, n: int) -> np.ndarray:
     """At most ``n`` vectors, picked by a hash of their id so that the choice repeats."""
     found = rows.orderBy(F.xxhash64("id"), "id").limit(n).select("vector").collect()
-    return np.array([r[0] for r in found], float).reshape(len(found), -1)
+    return np.array([r[0] for r in found], float) if found else np.zeros((0, 1))
 
 
 def matrix(batch: pa.RecordBatch, column: str = "vector") -> np.ndarray:
