@@ -98,6 +98,8 @@ def test_strict_extraction_fails_on_a_kept_bad_card_only(spark):
     for bad in (card(shown="Rp900rb"), card(shown=None), card(loc=None), card(blocks=(("baru", None),))):
         with pytest.raises(Exception, match="rejected card"):
             L.listing_extract(pages_df(spark, [page(bad)]), strict=True).collect()
+        with pytest.raises(Exception, match="rejected card"):
+            L.listing_extract(pages_df(spark, [page(bad)]), strict=True).count()
 
 
 def test_bad_cards_reasons_and_law(spark):
@@ -214,6 +216,26 @@ def test_crawl_run_shares_one_stamp_and_strict_skips_rejected_crawls(spark, tmp_
     assert sorted((r["crawl_id"], r["n_listings"]) for r in lenient.collect()) == [(1, 2), (2, 1)]
     stamps = {name.rsplit(".", 1)[0] for name in os.listdir(f"{tmp_out}/all")}
     assert len(stamps) == 1
+    path = f"{tmp_out}/all/{stamps.pop()}.json"
+    assert {"crawl_id=1", "crawl_id=2"} <= set(os.listdir(path))
+    assert len(spark.read.json(f"{path}/crawl_id=1").columns) == 10
+
+
+def test_crawl_without_listings_is_reported_with_zero(spark, tmp_out):
+    empty = pages_df(spark, ["<html><body>nothing found</body></html>"], crawl=3)
+    assert [tuple(r) for r in L.listing_crawl_run(spark, empty, tmp_out).collect()] == [(3, 0)]
+
+
+def test_unclosed_and_nested_cards_are_all_kept_in_order():
+    name = '<div class="prd_link-product-name css-3um8ox"'
+    html = f'<div class="css-54k5sq">{name}>A</div><div class="css-54k5sq">{name}>B</div></div><div class="css-54k5sq">{name}/></div>'
+    assert [c["name"] for c in extract_cards(html)] == ["A", "B", ""]
+
+
+def test_prices_with_other_spaces_and_long_fractions(spark):
+    texts = {"Rp\u00a01.299.000": 1299000, "\u00a0Rp900.000 ": 900000, "Rp1,5 jt": 1500000, "Rp1,2345678jt": 1234567, "Rp4,1jt": 4100000, "jt": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", price_rupiah("t").alias("p")).collect()
+    assert {r["t"]: r["p"] for r in rows} == texts
 
 
 def test_search_page_plan_takes_latest_url(spark):

@@ -139,3 +139,42 @@ def test_late_arrivals_brute_force(messages):
         n, late, top = want.get(ts.date(), (0, 0, None))
         want[ts.date()] = (n + 1, late + (lateness > 3600), lateness if top is None else max(top, lateness))
     assert got == want
+
+
+def write_files(spark, folder, *files) -> MessageSource:
+    """Each list of messages as one file, oldest first."""
+    for i, rows in enumerate(files):
+        path = os.path.join(folder, f"part{len(os.listdir(folder))}")
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+    return MessageSource(path=os.path.join(folder, "part*", "*.parquet"), max_files_per_trigger=1)
+
+
+def test_text_after_the_object_is_a_bad_payload(spark):
+    whole = json.dumps(RATING)
+    rows = [msg(1, 0, "ratings", whole + " xyz"), msg(2, 0, "ratings", whole + whole), msg(3, 0, "ratings", f" {whole}\n")]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    assert [r["event_id"] for r in decode_route(df, "ratings").collect()] == [3]
+    assert sorted(r["event_id"] for r in quarantine(df).collect()) == [1, 2]
+
+
+def test_archive_keeps_empty_and_numeric_kinds(spark, tmp_path_factory, tmp_out):
+    rows = [msg(1, 0, "", "{}"), msg(2, 1, "007", "{}")]
+    source = write_files(spark, str(tmp_path_factory.mktemp("in")), rows)
+    got = J.stream_raw_archive(spark, source, f"{tmp_out}/archive", f"{tmp_out}/cp")
+    assert sorted((r["event_id"], r["kind"]) for r in got.collect()) == [(1, ""), (2, "007")]
+
+
+def test_typed_load_resumes_with_new_and_late_input(spark, tmp_path_factory, tmp_out):
+    folder = str(tmp_path_factory.mktemp("in"))
+    run = lambda source: J.stream_load_tables(spark, source, f"{tmp_out}/tables", f"{tmp_out}/cp")["ratings"]
+    first = run(write_files(spark, folder, [msg(1, 600, "ratings", RATING)], [msg(2, 620, "ratings", RATING), msg(1, 600, "ratings", RATING)]))
+    assert sorted(r["event_id"] for r in first.collect()) == [1, 2]
+    late = run(write_files(spark, folder, [msg(3, 0, "ratings", RATING), msg(2, 620, "ratings", RATING)]))  # hours behind the newest
+    assert sorted(r["event_id"] for r in late.collect()) == [1, 2, 3]
+
+
+def test_window_stats_count_a_message_exactly_at_the_limit(spark, tmp_path_factory, tmp_out):
+    day = 25 * 60  # minutes from T0 to midnight of the day after next
+    source = write_files(spark, str(tmp_path_factory.mktemp("in")), [msg(1, day, "ratings", RATING)], [msg(2, day + 1, "links", "{}")], [msg(3, day - 60, "ratings", RATING)])
+    got = J.stream_window_stats(spark, source, f"{tmp_out}/stats", f"{tmp_out}/cp")
+    assert got.agg(F.sum("n_ratings")).first()[0] == 2

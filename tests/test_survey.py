@@ -60,6 +60,9 @@ def test_strict_reports_fail_on_malformed_value(spark):
     bad = survey_rows(spark, EDGE + [(2020, "A", "1.5", "Dollars", "Mining", "Level 1")])
     with pytest.raises(Exception, match="not a grouped integer"):
         S.total_by_variable(bad).collect()
+    for partial in (S.total_by_variable(bad).select(S.VARIABLE), S.dollar_rows(bad)):
+        with pytest.raises(Exception, match="not a grouped integer"):
+            partial.count()
     lenient = {r["Variable_name"]: r["total"] for r in S.total_by_variable(bad, strict=False).collect()}
     assert lenient == {"A": 1900, "B": -295}
 

@@ -40,107 +40,87 @@ VOID_ELEMENTS = frozenset(
 )
 
 
+class _Card:
+    """One card while the parser is inside it: its fields, and the texts being gathered."""
+
+    def __init__(self):
+        self.row: dict = {f: None for f in CARD_FIELDS} | {"ratings": [], "sales": []}
+        self.block: dict | None = None
+        self.texts: dict[str, list[str]] = {}
+
+
 class _CardParser(HTMLParser):
     def __init__(self, selectors: dict):
         super().__init__(convert_charrefs=True)
         self.sel = selectors
-        self.card_tag, self.card_word = selectors["card"]
-        self.fields = {f: selectors[f] for f in CARD_FIELDS}
-        self.cards: list[dict] = []
-        self.stack: list[tuple[str, str | None]] = []  # (tag, role)
-        self.card: dict | None = None
-        self.block: dict | None = None
-        self.captures: dict[str, list[str]] = {}
+        self.cards: list[_Card] = []  # in the order of their start tags
+        self.open: list[_Card] = []  # innermost last
+        self.stack: list[tuple[str, str | None, _Card | None]] = []  # tag, what it is to which card
 
-    # -- element boundaries -------------------------------------------------------------
     def _role(self, tag: str, cls: str | None) -> str | None:
-        if self.card is None:
-            if tag == self.card_tag and cls and self.card_word in cls.split():
-                return "card"
+        """What an element is: a card, or a field or rating block of the innermost open card."""
+        card_tag, card_word = self.sel["card"]
+        if tag == card_tag and cls and card_word in cls.split():
+            return "card"
+        if not self.open:
             return None
-        if self.block is not None:
-            for part in ("rating", "sales"):
-                ptag, pcls = self.sel[part]
-                if tag == ptag and cls == pcls and self.block[part] is None and part not in self.captures:
-                    return part
-        for field, (ftag, fcls) in self.fields.items():
-            if tag == ftag and cls == fcls and self.card[field] is None and field not in self.captures:
-                return field
-        btag, bcls = self.sel["rating_block"]
-        if self.block is None and tag == btag and cls == bcls:
-            return "block"
-        return None
+        card = self.open[-1]
+        free = [f for f in CARD_FIELDS if card.row[f] is None]
+        if card.block is not None:
+            free = [p for p in ("rating", "sales") if card.block[p] is None] + free
+        else:
+            free.append("rating_block")
+        return next((f for f in free if self.sel[f] == (tag, cls) and f not in card.texts), None)
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID_ELEMENTS:
             return
-        cls = None
-        for key, value in attrs:
-            if key == "class":
-                cls = value if value is not None else ""
-                break
+        cls = next((value or "" for key, value in attrs if key == "class"), None)
         role = self._role(tag, cls)
         if role == "card":
-            self.card = {f: None for f in CARD_FIELDS}
-            self.card["ratings"], self.card["sales"] = [], []
-        elif role == "block":
-            self.block = {"rating": None, "sales": None}
-        elif role is not None:
-            self.captures[role] = []
-        self.stack.append((tag, role))
+            self.open.append(_Card())
+            self.cards.append(self.open[-1])
+        elif role == "rating_block":
+            self.open[-1].block = {"rating": None, "sales": None}
+        elif role:
+            self.open[-1].texts[role] = []
+        self.stack.append((tag, role, self.open[-1] if role else None))
 
     def handle_startendtag(self, tag, attrs):
-        # A self-closed element has no content, so it adds nothing to any field.
-        return
+        """A self-closed element is there, with an empty text."""
+        if tag not in VOID_ELEMENTS:
+            self.handle_starttag(tag, attrs)
+            self._close(*self.stack.pop()[1:])
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 while len(self.stack) > i:
-                    self._close(self.stack.pop()[1])
+                    self._close(*self.stack.pop()[1:])
                 return
 
-    def _close(self, role: str | None):
-        if role is None:
-            return
+    def _close(self, role: str | None, card: _Card | None):
         if role == "card":
-            if self.block is not None:
-                self._close("block")
-            for field in list(self.captures):
-                self._finish_capture(field)
-            self.cards.append(self.card)
-            self.card = None
-        elif role == "block":
-            for part in ("rating", "sales"):
-                if part in self.captures:
-                    self._finish_capture(part)
-            if self.block is not None:
-                if self.block["rating"] is not None:
-                    self.card["ratings"].append(self.block["rating"])
-                if self.block["sales"] is not None:
-                    self.card["sales"].append(self.block["sales"])
-            self.block = None
-        elif role in self.captures:
-            self._finish_capture(role)
-
-    def _finish_capture(self, role: str):
-        text = "".join(self.captures.pop(role))
-        if role in ("rating", "sales"):
-            if self.block is not None:
-                self.block[role] = text
-        elif self.card is not None:
-            self.card[role] = text
-
-    # -- content ----------------------------------------------------------------------
+            self.open.remove(card)
+        elif role == "rating_block":
+            for part, rows in (("rating", "ratings"), ("sales", "sales")):
+                if card.block[part] is not None:
+                    card.row[rows].append(card.block[part])
+            card.block = None
+        elif role:
+            target = card.block if role in ("rating", "sales") else card.row
+            target[role] = "".join(card.texts.pop(role))
+
     def handle_data(self, data):
-        for parts in self.captures.values():
-            parts.append(data)
+        for card in self.open:
+            for text in card.texts.values():
+                text.append(data)
 
     def finish(self) -> list[dict]:
         self.close()
         while self.stack:
-            self._close(self.stack.pop()[1])
-        return self.cards
+            self._close(*self.stack.pop()[1:])
+        return [card.row for card in self.cards]
 
 
 def extract_cards(html: str | None, selectors: dict | None = None) -> list[dict]:

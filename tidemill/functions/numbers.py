@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Text that is an optional minus followed by digits, once commas are removed
 # and surrounding white space is ignored.
 _INTEGER_TEXT = r"^-?[0-9]+$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
 
 NUMBER, MARKER, NULL, MALFORMED = "number", "marker", "null", "malformed"
 
@@ -72,6 +72,16 @@ def parse_grouped_number(
     return F.when(bad, F.raise_error(message)).otherwise(parsed).cast("bigint")
 
 
+def only_grouped_numbers(c: Column | str, rows: Column, label: str = "value") -> Column:
+    """A filter for ``rows`` that fails the job on one whose text is neither NULL nor a grouped integer.
+
+    A filter always runs, whereas a check inside a column is gone when a query does not use that column.
+    """
+    c = _col(c)
+    message = F.concat(F.lit(f"{label} is not a grouped integer: '"), c, F.lit("'"))
+    return F.when(rows & c.isNotNull() & grouped_number(c).isNull(), F.raise_error(message).cast("boolean")).otherwise(rows)
+
+
 def scale_exact(c: Column | str, factor: int) -> Column:
     """Multiply a total by a unit factor as ``decimal(38,0)``, so 64-bit overflow cannot occur."""
     return (_col(c).cast("decimal(38,0)") * F.lit(factor).cast("decimal(20,0)")).cast("decimal(38,0)")

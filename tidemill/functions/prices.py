@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.numbers import strip_space
 
 MILLION = 1_000_000
-_JT_NUMBER = r"^[0-9]+(,[0-9]+)?jt$"
+_JT_NUMBER = r"(?U)^[0-9]+(,[0-9]+)?\s*jt$"
 _COMMA_NUMBER = r"^[0-9]+(,[0-9]+)?$"
 _DIGITS = r"^[0-9]+$"
 _RATING_NUMBER = r"^\s*[0-9]+(\.[0-9]+)?\s*$"
@@ -33,7 +33,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _comma_decimal(c: Column) -> Column:
-    return F.replace(c, F.lit(","), F.lit(".")).try_cast("decimal(24,6)")
+    """The number, cut after six decimals: a cast alone would round the last one."""
+    return F.replace(F.regexp_replace(c, "(,[0-9]{6})[0-9]+$", "$1"), F.lit(","), F.lit(".")).try_cast("decimal(24,6)")
 
 
 def _millions(dec: Column) -> Column:
@@ -45,7 +46,7 @@ def price_rupiah(t: Column | str) -> Column:
     t = _col(t)
     s = strip_space(F.replace(F.replace(t, F.lit("Rp"), F.lit("")), F.lit("."), F.lit("")))
     a = strip_space(F.substring_index(s, " - ", 1))
-    jt_part = F.substring_index(a, "jt", 1)
+    jt_part = strip_space(F.substring_index(a, "jt", 1))
     return (
         F.when(a.rlike(_JT_NUMBER), _millions(_comma_decimal(jt_part)))
         .when(a.contains("jt"), F.lit(None).cast("bigint"))

@@ -43,7 +43,7 @@ from tidemill.functions.prices import (
     sold_text,
 )
 from tidemill.operators.relational import top_k_per_group
-from tidemill.session import table_path
+from tidemill.session import checkpoint_root, table_path
 from tidemill.sources.files import csv_export, json_export, read_csv, read_json
 
 CARD_STRUCT = StructType(
@@ -102,12 +102,6 @@ def parse_pages(pages: DataFrame, html_col: str = "html", selectors: dict | None
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(html_cards)
-    # Parsing costs far more than moving the text, so a table stored in fewer
-    # splits than there are cores is spread out first. Large inputs already
-    # have enough splits and are parsed where they are read.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
     selectors = dict(selectors or html_cards.DEFAULT_SELECTORS)
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = StructType(keep + [StructField("cards", ArrayType(CARD_STRUCT, False), False)])
@@ -164,11 +158,13 @@ def page_cards_explode(pages: DataFrame, selectors: dict | None = None) -> DataF
 # --- Step 3: clean listings ------------------------------------------------------------------------
 
 
-def _strict_guard(value: Column, bad: Column, what: str) -> Column:
-    message = F.concat(
-        F.lit(f"rejected card ({what}): page "), F.col("page_id").cast("string"), F.lit(" card "), F.col("card_pos").cast("string")
-    )
-    return F.when(bad, F.raise_error(message)).otherwise(value)
+def _reject(cards: DataFrame, **faults: Column) -> DataFrame:
+    """Fail the job on a card with one of the faults. A filter runs whatever columns the query uses."""
+    good = F.lit(True)
+    for what, bad in faults.items():
+        where = F.concat(F.lit(f"rejected card ({what}): page "), F.col("page_id").cast("string"), F.lit(" card "), F.col("card_pos").cast("string"))
+        good = F.when(bad, F.raise_error(where).cast("boolean")).otherwise(good)
+    return cards.filter(good)
 
 
 def clean_listings(cards: DataFrame, strict: bool = True) -> DataFrame:
@@ -188,12 +184,8 @@ def clean_listings(cards: DataFrame, strict: bool = True) -> DataFrame:
             F.col("__shown_p").isNull()
             | (F.col("struck_price").isNotNull() & F.col("__struck_p").isNull())
         )
-        full = _strict_guard(full, bad_price, "price")
         missing_shop = F.col("shop_loc").isNull() | F.col("shop_name").isNull()
-        shop_loc = _strict_guard(F.col("shop_loc"), missing_shop, "shop")
-        rating = _strict_guard(rating, rating_is_bad("ratings"), "rating")
-    else:
-        shop_loc = F.col("shop_loc")
+        cards = _reject(cards, price=bad_price, shop=missing_shop, rating=F.coalesce(rating_is_bad("ratings"), F.lit(False)))
     passthrough = [c for c in cards.columns if c not in CARD_STRUCT.fieldNames() and c != "card_pos" and not c.startswith("__")]
     return cards.select(
         *passthrough,
@@ -202,7 +194,7 @@ def clean_listings(cards: DataFrame, strict: bool = True) -> DataFrame:
         full.cast("bigint").alias("product_full_price"),
         off.alias("product_off_price"),
         discount.alias("product_discount"),
-        shop_loc.alias("shop_loc"),
+        "shop_loc",
         F.col("shop_name"),
         rating.cast("double").alias("avg_rating"),
         sold_text("sales").alias("sold"),
@@ -235,7 +227,11 @@ def card_prices(pages: DataFrame) -> DataFrame:
 
 def listing_bad_cards(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per fault of a kept card that strict extraction would reject, with the offending text."""
-    cards = page_cards(pages, keep=list(dict.fromkeys(["page_id", *keep])), kept_only=True)
+    return bad_cards(page_cards(pages, keep=list(dict.fromkeys(["page_id", *keep])), kept_only=True), keep)
+
+
+def bad_cards(cards: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """The same for cards that are parsed already."""
     fault = lambda reason, cond, raw: F.when(cond, F.struct(F.lit(reason).alias("reason"), raw.cast("string").alias("raw")))
     faults = F.array(
         fault("no_shown_price", F.col("shown_price").isNull(), F.lit(None)),
@@ -366,24 +362,30 @@ def listing_crawl_run(
     0 per crawl) and ``<out_dir>/<prefix>_<stamp>.json/crawl_id=<id>/``.
     In strict mode a crawl with a rejected card writes nothing and the run
     raises :class:`CrawlRejected` after the other crawls are written.
-    Returns (crawl_id, n_listings) counted from the written CSV export.
+    Returns (crawl_id, n_listings) counted from the written CSV export, with 0
+    for a crawl without listings.
     """
     stamp = int(time.time()) if stamp is None else stamp
-    listings = _crawl_listings(pages)
+    cards = page_cards(pages, keep=("page_id", "crawl_id", "category", "page_no"), kept_only=True).persist()
+    listings = clean_listings(cards, strict=False)
+    crawls = pages.select("crawl_id").distinct()
     rejected = None
     if strict:
-        rejected = listing_bad_cards(pages, keep=("crawl_id",)).select("crawl_id").distinct()
+        rejected = bad_cards(cards, keep=("crawl_id",)).select("crawl_id").distinct()
         listings = listings.join(rejected, "crawl_id", "left_anti")
-    listings = listings.persist()
+        crawls = crawls.join(rejected, "crawl_id", "left_anti")
+        stopped = [r["crawl_id"] for r in rejected.limit(20).collect()]
     base = f"{out_dir.rstrip('/')}/{prefix}_{stamp}"
     export_listings_csv(listings, f"{base}.csv", group=("crawl_id",), partition_by=("crawl_id",))
-    json_export(listings.select(*LISTING_COLUMNS, "crawl_id"), f"{base}.json", [*LISTING_COLUMNS, "crawl_id"])
-    listings.unpersist()
+    json_export(listings, f"{base}.json", LISTING_COLUMNS, partition_by=("crawl_id",))
     schema = StructType(CSV_EXPORT_SCHEMA.fields + [StructField("crawl_id", LongType())])
-    written = read_csv(spark, f"{base}.csv", schema).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_listings"))
-    if rejected is not None and rejected.limit(1).count():
-        ids = [r["crawl_id"] for r in rejected.limit(20).collect()]
-        raise CrawlRejected(f"crawls with rejected cards wrote nothing, e.g. {ids}", written)
+    checkpoint_root(spark)
+    crawls = crawls.checkpoint()
+    cards.unpersist()
+    counts = read_csv(spark, f"{base}.csv", schema).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n"))
+    written = crawls.join(counts, "crawl_id", "left").select("crawl_id", F.coalesce("n", F.lit(0).cast("long")).alias("n_listings"))
+    if rejected is not None and stopped:
+        raise CrawlRejected(f"crawls with rejected cards wrote nothing, e.g. {stopped}", written)
     return written
 
 

@@ -23,7 +23,8 @@ from tidemill.functions.numbers import (
     NULL,
     NUMBER,
     grouped_number,
-    parse_grouped_number,
+    grouped_number,
+    only_grouped_numbers,
     scale_exact,
     strip_space,
     value_status,
@@ -88,9 +89,16 @@ def equity_rows(
     strict: bool = True,
 ) -> DataFrame:
     """Rows of ``variable`` for the industries (lower-cased name match), with the parsed ``value``."""
-    return survey.filter(
-        (F.col(VARIABLE) == variable) & F.lower(F.col(NAME)).isin(*industries)
-    ).withColumn("value", parse_grouped_number(VALUE, strict=strict, label="Value"))
+    rows = (F.col(VARIABLE) == variable) & F.lower(F.col(NAME)).isin(*industries)
+    return _with_value(survey, rows, strict)
+
+
+def _with_value(survey: DataFrame, rows: Column, strict: bool) -> DataFrame:
+    """The kept rows with the parsed ``value``; when ``strict``, one that does not parse fails the job."""
+    kept = survey.filter(rows)
+    if strict:
+        kept = kept.filter(only_grouped_numbers(VALUE, rows, label="Value"))
+    return kept.withColumn("value", grouped_number(VALUE))
 
 
 def equity_by_industry(
@@ -129,9 +137,7 @@ def dollar_rows(
     strict: bool = True,
 ) -> DataFrame:
     """Rows in ``units`` (exact match) whose Value is neither NULL nor a marker, with parsed ``value``."""
-    return survey.filter((F.col(UNITS) == units) & ~F.col(VALUE).isin(*markers)).withColumn(
-        "value", parse_grouped_number(VALUE, strict=strict, allowed=markers, label="Value")
-    )
+    return _with_value(survey, (F.col(UNITS) == units) & ~F.col(VALUE).isin(*markers), strict)
 
 
 def total_by_variable(survey: DataFrame, units: str = DOLLARS, strict: bool = True) -> DataFrame:

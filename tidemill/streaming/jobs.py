@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tidemill.sources.files import CSV_WRITE_OPTIONS, read_csv
 from tidemill.streaming.messages import (
@@ -34,11 +33,8 @@ from tidemill.streaming.messages import (
     utc_day,
 )
 
-DEDUP_DELAY = "1 hour"
 WINDOW_SIZE = "1 day"
 WINDOW_DELAY = "1 hour"
-# Columns inside the archive's CSV files; kind and day are folder names.
-ARCHIVE_FILE_SCHEMA = StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "kind"])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -95,17 +91,19 @@ def stream_quarantine(spark: SparkSession, source: MessageSource, out_dir: str,
 
 
 def archive_query(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Start the raw CSV archive: every message row, partitioned by kind and UTC day of ts."""
-    rows = source.read(spark).withColumn("day", utc_day("ts"))
-    return _file_sink(rows, out_dir, checkpoint, fmt="csv", partition_by=("kind", "day"), options=CSV_WRITE_OPTIONS)
+    """Start the raw CSV archive: every message row, partitioned by kind and UTC day of ts.
+
+    The files keep ``kind`` too, as a folder name cannot tell an empty text from NULL or ``007`` from 7.
+    """
+    rows = source.read(spark).withColumns({"folder": F.col("kind"), "day": utc_day("ts")})
+    return _file_sink(rows, out_dir, checkpoint, fmt="csv", partition_by=("folder", "day"), options=CSV_WRITE_OPTIONS)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The raw archive read back: the five message columns and day."""
-    rows = read_csv(spark, path, ARCHIVE_FILE_SCHEMA)
+    rows = read_csv(spark, path, MESSAGE_SCHEMA)
     return rows.select(
-        "event_id", "ts", "published_at", F.col("kind").cast("string").alias("kind"), "payload",
-        F.col("day").cast("date").alias("day"),
+        "event_id", "ts", "published_at", "kind", "payload", F.col("day").cast("date").alias("day")
     )
 
 
@@ -118,21 +116,24 @@ def stream_raw_archive(spark: SparkSession, source: MessageSource, out_dir: str,
 # --- Typed tables, once per event ---------------------------------------------------------------
 
 
-def typed_tables_query(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str,
-                       delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Start the load of the four typed tables (ratings, tags, movies, links), once per event_id.
+def typed_tables_query(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Start the load of the four typed tables (ratings, tags, movies, links), once per event_id however late it comes.
 
-    Each micro-batch is written to ``<out_dir>/<kind>/batch_id=<n>``.
+    Each micro-batch is written to ``<out_dir>/<kind>/batch_id=<n>``, without the
+    events that earlier batches hold.
     """
-    unique = source.read(spark).withWatermark("published_at", delay).dropDuplicatesWithinWatermark(["event_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for kind in ROUTES:
-            decode_route(batch, kind).write.mode("overwrite").parquet(f"{out_dir}/{kind}/batch_id={batch_id}")
+            rows = decode_route(batch, kind).dropDuplicates(["event_id"])
+            if batch_id:
+                stored = _read_batches(batch.sparkSession, f"{out_dir}/{kind}").where(F.col("batch_id") < batch_id)
+                rows = rows.join(stored.select("event_id"), "event_id", "left_anti")
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{kind}/batch_id={batch_id}")
         batch.unpersist()
 
-    return _batch_sink(unique, checkpoint, write_batch)
+    return _batch_sink(source.read(spark), checkpoint, write_batch)
 
 
 def read_typed_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
@@ -140,10 +141,9 @@ def read_typed_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/{kind}").drop("batch_id")
 
 
-def stream_load_tables(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str,
-                       delay: str = DEDUP_DELAY) -> dict[str, DataFrame]:
+def stream_load_tables(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str) -> dict[str, DataFrame]:
     """Load the four typed tables; returns them by kind."""
-    _run(typed_tables_query(spark, source, out_dir, checkpoint, delay))
+    _run(typed_tables_query(spark, source, out_dir, checkpoint))
     return {kind: read_typed_table(spark, out_dir, kind) for kind in ROUTES}
 
 
@@ -159,7 +159,7 @@ def window_stats_query(spark: SparkSession, source: MessageSource, out_dir: str,
     """
     ratings = (
         decode_route(source.read(spark), "ratings")
-        .withWatermark("ts", delay)
+        .withWatermark("ts", f"{delay} 1 millisecond")  # a message exactly the delay behind still counts
         .dropDuplicates(["event_id", "ts"])
         .groupBy(F.window("ts", size), "movieId")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))

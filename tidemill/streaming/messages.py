@@ -84,9 +84,19 @@ def _type_ok(json_type: Column, kind: str) -> Column:
     return json_type == "STRING"
 
 
+def payload_object() -> Column:
+    """The payload as a variant; NULL unless it is one JSON value and nothing else.
+
+    The parser stops after the first value, so text behind it shows only when the payload stands inside another value.
+    """
+    payload = F.col("payload")
+    inside = [F.try_parse_json(F.concat(F.lit(a), payload, F.lit(b))) for a, b in (("[", "]"), ('{"d":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(payload))
+
+
 def route_valid(kind: str, doc: Column = None) -> Column:
     """True when the message is of ``kind`` exactly and its payload holds that kind's fields."""
-    doc = F.try_parse_json(F.col("payload")) if doc is None else doc
+    doc = payload_object() if doc is None else doc
     cond = (F.col("kind") == kind) & doc.isNotNull()
     for name, json_type, required in ROUTES[kind]:
         t = _json_type(doc, name)
@@ -97,7 +107,7 @@ def route_valid(kind: str, doc: Column = None) -> Column:
 
 def decode_route(messages: DataFrame, kind: str) -> DataFrame:
     """Valid messages of ``kind`` as typed rows: event_id, ts and the record's fields."""
-    doc = F.try_parse_json(F.col("payload"))
+    doc = payload_object()
     parsed = messages.withColumn("__doc", doc)
     fields = [
         F.try_variant_get(F.col("__doc"), f"$.{name}", _SPARK_TYPE[t]).alias(name) for name, t, _ in ROUTES[kind]
@@ -107,7 +117,7 @@ def decode_route(messages: DataFrame, kind: str) -> DataFrame:
 
 def quarantine_reason(doc: Column | None = None) -> Column:
     """``unknown_kind``, ``bad_payload`` or NULL (the message fits a route)."""
-    doc = F.try_parse_json(F.col("payload")) if doc is None else doc
+    doc = payload_object() if doc is None else doc
     reason = F.when(~F.col("kind").isin(*ROUTES) | F.col("kind").isNull(), F.lit(UNKNOWN_KIND))
     for kind in ROUTES:
         reason = reason.when(F.col("kind") == kind, F.when(~route_valid(kind, doc), F.lit(BAD_PAYLOAD)))
@@ -116,7 +126,7 @@ def quarantine_reason(doc: Column | None = None) -> Column:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages no route accepts, unchanged, with the reason."""
-    parsed = messages.withColumn("__doc", F.try_parse_json(F.col("payload")))
+    parsed = messages.withColumn("__doc", payload_object())
     return parsed.withColumn("reason", quarantine_reason(F.col("__doc"))).filter(F.col("reason").isNotNull()).select(
         "event_id", "ts", "kind", "payload", "reason"
     )
