@@ -257,3 +257,23 @@ def test_listing_reports_on_stored_pages(spark, sf001):
     assert all(1 <= r["rank"] <= 5 and r["product_discount"] > 0 for r in top)
     repeated = L.listing_repeated_products(pages).collect()
     assert all(r["n_listings"] >= 2 for r in repeated)
+
+
+def test_row_index_is_the_same_by_broadcast_and_by_shuffle(spark):
+    df = spark.range(2000).select(F.when(F.col("id") % 5 > 0, F.col("id") % 5).alias("g"), (F.col("id") * 7919 % 2000).alias("v")).repartition(6)
+    for limit in (0, 10_000):
+        got = row_index(df, order=[F.col("v")], group=["g"], size_col="n", broadcast_rows=limit)
+        rows = sorted(map(tuple, got.select(F.coalesce("g", F.lit(0)), "v", "row_index", "n").collect()))
+        assert [r[2:] for r in rows] == [(i, 400) for _ in range(5) for i in range(400)]
+
+
+def test_shop_summary(spark):
+    html = page(
+        card(name="A", shown="Rp100", blocks=(("4.0", "1 terjual"),)),
+        card(name="A", shown="Rp90", blocks=(("5.0", "1 terjual"),)),
+        card(name="B", shown="Rp300", blocks=()),  # shows no rating, so it has no part in the mean
+        card(name="C", shop="toko a", blocks=()),
+        card(name="D", loc=None),
+    )
+    got = {r["shop_name"]: tuple(r)[1:] for r in L.listing_shop_summary(pages_df(spark, [html])).collect()}
+    assert got == {"Toko A": ("Jakarta", 3, 2, 4.5, 90), "toko a": ("Jakarta", 1, 1, None, 1299000)}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duck
+from tests.helpers import bag, duck, plan_text
 from tidemill.plans import ratings as R
 from tidemill.sources.files import write_csv
 
@@ -150,3 +152,23 @@ def test_audit_pair_rules_match_sql_on_stored_tables(spark, sf001):
         "SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM movie_ratings GROUP BY userId, movieId)"
     ).fetchone()[0]
     assert (got["user_under_20"], got["duplicate_rating"]) == (thin, repeats)
+
+
+def test_a_hot_movie_is_dealt_over_several_tasks(spark):
+    ratings = spark.range(3000).select(
+        F.col("id").alias("userId"), F.when(F.col("id") % 3 > 0, F.lit(1)).otherwise(F.col("id")).cast("bigint").alias("movieId"),
+        F.lit(4.0).alias("rating"), F.lit(1).cast("bigint").alias("timestamp"))
+    movies = spark.createDataFrame([(1, "Hot (2000)", "Drama")], "movieId bigint, title string, genres string")
+    links = spark.createDataFrame([(1, "0000001", 1), (3, "0000003", 3)], "movieId bigint, imdbId string, tmdbId bigint")
+    tags = spark.createDataFrame([], "userId bigint, movieId bigint, tag string, timestamp bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features, enriched = R.rating_features(ratings), R.ratings_enrich(ratings, movies, links, tags)
+        for result in (features, enriched):
+            assert re.search(r"SortMergeJoin \[movieId#\d+L, __salt#\d+L\]", plan_text(result))
+        assert {tuple(r) for r in features.where("movieId = 1").select("movie_n", "movie_mean").distinct().collect()} == {(2000, 4.0)}
+        found = enriched.groupBy("title", "imdbId").count().collect()
+        assert {tuple(r) for r in found} == {("Hot (2000)", "0000001", 2000), (None, "0000003", 1), (None, None, 999)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

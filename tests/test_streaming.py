@@ -178,3 +178,22 @@ def test_window_stats_count_a_message_exactly_at_the_limit(spark, tmp_path_facto
     source = write_files(spark, str(tmp_path_factory.mktemp("in")), [msg(1, day, "ratings", RATING)], [msg(2, day + 1, "links", "{}")], [msg(3, day - 60, "ratings", RATING)])
     got = J.stream_window_stats(spark, source, f"{tmp_out}/stats", f"{tmp_out}/cp")
     assert got.agg(F.sum("n_ratings")).first()[0] == 2
+
+
+def test_catalog_merge_replaces_adds_and_keeps(spark, source, tmp_out):
+    movies = spark.createDataFrame([(10, "Old Film (2023)", "War"), (20, "Other (1999)", "Drama")], "movieId bigint, title string, genres string")
+    links = spark.createDataFrame([(11, "0000001", 5), (20, "0000002", 6)], "movieId bigint, imdbId string, tmdbId bigint")
+    want = [(10, "New Film (2024)", "Drama", "stream"), (20, "Other (1999)", "Drama", "batch")]
+    for _ in range(2):  # the second run finds no new messages and changes nothing
+        got = J.stream_catalog_merge(spark, movies, links, source, f"{tmp_out}/merge")
+        assert sorted(map(tuple, got.select("movieId", "title", "genres", "source").collect())) == want
+        merged = spark.read.parquet(f"{tmp_out}/merge/movie_links").select("movieId", "imdbId", "tmdbId", "source")
+        assert sorted(map(tuple, merged.collect())) == [
+            (10, "0114709", None, "stream"), (11, "0113497", None, "stream"), (20, "0000002", 6, "batch")]
+
+
+def test_archived_tags_join_the_batch_tags(spark, source, tmp_out):
+    tags = spark.createDataFrame([(1, 10, "SPACE", 1), (2, 10, "space", 2), (2, 20, " ", 3)], "userId bigint, movieId bigint, tag string, timestamp bigint")
+    J.stream_raw_archive(spark, source, f"{tmp_out}/archive", f"{tmp_out}/cp")
+    got = J.archive_tag_features(spark, tags, f"{tmp_out}/archive", f"{tmp_out}/features")
+    assert [tuple(r) for r in got.collect()] == [(10, "space", 3, 2)]  # the redelivered event counts once, its user not again

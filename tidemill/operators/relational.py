@@ -11,28 +11,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID, _MID, _CNT, _MIN, _OFF = "__pid", "__mid", "__cnt", "__min_mid", "__offset"
+_PID, _MID, _CNT, _MIN, _OFF, _SALT = "__pid", "__mid", "__cnt", "__min_mid", "__offset", "__salt"
 
 
-def filter_equals(df: DataFrame, **equals) -> DataFrame:
-    """Keep rows whose columns equal the given values exactly (case-sensitive), combined with AND."""
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in equals.items()], F.lit(True))
-    return df.filter(cond)
+def equals(**values) -> Column:
+    """True where every named column has exactly the given value (case-sensitive)."""
+    return reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in values.items()], F.lit(True))
 
 
-def filter_in_ignore_case(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Keep rows whose lower-cased ``column`` is one of ``values`` (given in lower case)."""
-    return df.filter(F.lower(F.col(column)).isin(*values))
+def in_ignore_case(column: str, values: Sequence[str]) -> Column:
+    """True where the lower-cased ``column`` is one of ``values`` (given in lower case)."""
+    return F.lower(F.col(column)).isin(*values)
 
 
-def drop_marked_values(df: DataFrame, column: str, markers: Sequence[str] = ("C",)) -> DataFrame:
-    """Drop rows whose ``column`` is one of the markers; NULLs go with them, as with SQL ``<>``."""
-    return df.filter(~F.col(column).isin(*markers))
-
-
-def project_alias(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
-    """Select and rename: ``{"new name": column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+def not_marked(column: str, markers: Sequence[str] = ("C",)) -> Column:
+    """True where ``column`` is none of the markers; NULL for a NULL, so a filter drops it, as with SQL ``<>``."""
+    return ~F.col(column).isin(*markers)
 
 
 def sort_report(df: DataFrame, *keys: str) -> DataFrame:
@@ -68,13 +62,12 @@ def largest_k_per_group(df: DataFrame, by: Sequence[str], value: str, k: int, ti
 
 def union_tagged(parts: Mapping[str, DataFrame], column: str = "rank_type") -> DataFrame:
     """Stack DataFrames by column name, keeping duplicates, tagging each row with its part's name."""
-    tagged = [df.withColumn(column, F.lit(tag)) for tag, df in parts.items()]
-    return reduce(lambda a, b: a.unionByName(b), tagged)
+    return stack([df.withColumn(column, F.lit(tag)) for tag, df in parts.items()])
 
 
-def concat_batches(batches: Sequence[DataFrame], column: str = "batch_no") -> DataFrame:
-    """Stack per-batch tables in list order, recording each row's batch ordinal."""
-    return reduce(lambda a, b: a.unionByName(b), [df.withColumn(column, F.lit(i)) for i, df in enumerate(batches)])
+def stack(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the parts, by column name, repeats kept."""
+    return reduce(DataFrame.unionByName, parts)
 
 
 def pivot_ranks(ranked: DataFrame, by: Sequence[str], label: str, slots: Mapping[str, Column]) -> DataFrame:
@@ -86,16 +79,34 @@ def pivot_ranks(ranked: DataFrame, by: Sequence[str], label: str, slots: Mapping
     return ranked.groupBy(*by).agg(*[F.max(F.when(cond, F.col(label))).alias(name) for name, cond in slots.items()])
 
 
-def row_index(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), index_col: str = "row_index") -> DataFrame:
+def join_uneven(rows: DataFrame, lookup: DataFrame, key: str, deal_by: Sequence[str], how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join a per-key table to rows of which one key may hold a large share.
+
+    A hash of the ``deal_by`` columns deals the rows of each key over ``salts``
+    tasks, and the lookup is repeated once for each. Both sides are then shuffled
+    for this join alone, which also lets adaptive execution split a task that is
+    still too large.
+    """
+    salt = F.pmod(F.xxhash64(*deal_by), F.lit(salts))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+    return rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, every), [key, _SALT], how).drop(_SALT)
+
+
+def row_index(
+    df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), index_col: str = "row_index", size_col: str | None = None,
+    broadcast_rows: int = 500_000,
+) -> DataFrame:
     """Number rows 0..n-1 (per ``group`` when given) in ``order``, without a single-task window.
 
     The rows are range-partitioned and sorted by ``group + order`` and
-    checkpointed to the shared checkpoint folder. Each
-    partition tags its rows with its id and a running id, a small table of
-    per-(partition, group) counts gives every partition its starting offset,
-    and the index is offset plus position. Only that table, one row per
-    partition and group, is shuffled a second time. The numbering is exact for
-    any data size; ties in ``order`` are numbered in an arbitrary but fixed order.
+    checkpointed to the shared checkpoint folder. Each partition tags its rows
+    with its id and a running id, and a small table of per-(partition, group)
+    counts gives every partition its starting offset; the index is offset plus
+    position. That table has at most as many rows as there are partitions and
+    groups. Up to ``broadcast_rows`` of them are broadcast, so the rows are
+    shuffled once; beyond, they are joined by a second shuffle. The numbering is
+    exact for any data size; ties in ``order`` are numbered in an arbitrary but
+    fixed order. ``size_col`` adds the number of rows in the row's group.
     """
     from tidemill.session import checkpoint_root
 
@@ -110,14 +121,18 @@ def row_index(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
         .checkpoint(eager=True)
     )
     counts = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_CNT), F.min(_MID).alias(_MIN))
-    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn(_OFF, F.coalesce(F.sum(_CNT).over(before), F.lit(0))).drop(_CNT)
-    renamed = offsets.select(
-        F.col(_PID).alias("__o" + _PID), *[F.col(g).alias(f"__o_{g}") for g in group], _MIN, _OFF
-    )
-    cond = [tagged[_PID] == renamed["__o" + _PID]] + [tagged[g].eqNullSafe(renamed[f"__o_{g}"]) for g in group]
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(_PID).alias("__o" + _PID), *[F.col(g).alias(f"__o_{g}") for g in group], _MIN,
+        F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF),
+        *([F.sum(_CNT).over(whole).alias(size_col)] if size_col else []),
+    ).checkpoint(eager=True)
+    if offsets.count() <= broadcast_rows:
+        offsets = F.broadcast(offsets)
+    cond = [tagged[_PID] == offsets["__o" + _PID]] + [tagged[g].eqNullSafe(offsets[f"__o_{g}"]) for g in group]
     return (
-        tagged.join(renamed, on=cond, how="inner")
+        tagged.join(offsets, on=cond, how="inner")
         .withColumn(index_col, (F.col(_OFF) + F.col(_MID) - F.col(_MIN)).cast("bigint"))
         .drop(_PID, _MID, _MIN, _OFF, "__o" + _PID, *[f"__o_{g}" for g in group])
     )

@@ -1,10 +1,9 @@
 """Rating tables: typed reading, attributes, audits, statistics and training features.
 
-Movie 1 alone carries about a tenth of all ratings, so nothing here groups
-raw rating rows by movie inside one task: per-movie figures are partial
-aggregates (map-side combine), and joins against the catalog go through
-adaptive execution, which broadcasts the catalog when it is small and splits
-skewed partitions otherwise.
+One movie may carry a tenth of all ratings, so nothing here gathers a movie's
+rating rows in one task: per-movie figures are partial aggregates (map-side
+combine), and joins of ratings with per-movie tables deal each movie's rows over
+several tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidemill.functions.numbers import strip_space
-from tidemill.operators.relational import top_k_per_group
+from tidemill.operators.relational import join_uneven, stack, top_k_per_group
 from tidemill.session import table_path
 from tidemill.sources.files import read_csv
 
@@ -116,17 +115,18 @@ def ratings_enrich(ratings: DataFrame, movies: DataFrame, links: DataFrame, tags
     """Every rating row (repeats kept) with its movie, link and the user's own tags for the movie.
 
     Tags are reduced to one row per (userId, movieId) before the join, so the
-    join cannot multiply rating rows.
+    join cannot multiply rating rows. Movies and links are joined first, so
+    ratings meet the catalog once.
     """
     user_tags = (
         tags.filter(F.col("tag").isNotNull())
         .groupBy("userId", "movieId")
         .agg(F.array_sort(F.collect_set("tag")).alias("tags"))
     )
+    catalog = movies.select("movieId", "title", "genres").join(links.select("movieId", "imdbId", "tmdbId"), "movieId", "full")
+    tagged = ratings.join(user_tags, ["userId", "movieId"], "left")
     return (
-        ratings.join(movies.select("movieId", "title", "genres"), "movieId", "left")
-        .join(links.select("movieId", "imdbId", "tmdbId"), "movieId", "left")
-        .join(user_tags, ["userId", "movieId"], "left")
+        join_uneven(tagged, catalog, "movieId", deal_by=["userId"], how="left")
         .select(
             "userId", "movieId", "rating", "timestamp",
             epoch_to_timestamp("timestamp").alias("rated_at"),
@@ -166,10 +166,7 @@ def rating_tables_audit(ratings: DataFrame, tags: DataFrame, movies: DataFrame,
         _rule("title_without_year", attrs, F.count_if(F.col("release_year").isNull())),
         _rule("genre_unknown", attrs, F.count_if(F.coalesce(unknown_genre, F.lit(False)))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack(parts)
 
 
 # --- Statistics ---------------------------------------------------------------------------------
@@ -272,7 +269,7 @@ def rating_features(ratings: DataFrame) -> DataFrame:
     latest = latest_ratings(keyed)
     users = latest.groupBy("userId").agg(F.count(F.lit(1)).alias("user_n"), F.avg("rating").alias("user_mean"))
     items = latest.groupBy("movieId").agg(F.count(F.lit(1)).alias("movie_n"), F.avg("rating").alias("movie_mean"))
-    return latest.join(users, "userId").join(items, "movieId").select(
+    return join_uneven(latest.join(users, "userId"), items, "movieId", deal_by=["userId"]).select(
         "userId", "movieId", "rating", "timestamp", "user_n", "user_mean", "movie_n", "movie_mean"
     )
 
@@ -296,11 +293,15 @@ def tag_features(tags: DataFrame) -> DataFrame:
     )
 
 
-def tag_features_approx(tags: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Tag features with HyperLogLog++ distinct-user counts, for tag logs too large for exact distincts."""
+def tag_features_approx(tags: DataFrame, precision: int = 12) -> DataFrame:
+    """Tag features with approximate distinct-user counts, for tag logs too large for exact distincts.
+
+    The sketch of a (movie, tag) pair with few users holds just these, and none
+    grows beyond ``2^precision`` bytes (a standard error of 1.6% at 12).
+    """
     return _normalised_tags(tags).groupBy("movieId", "tag").agg(
         F.count(F.lit(1)).alias("uses"),
-        F.greatest(F.lit(1), F.approx_count_distinct("userId", rsd)).cast("bigint").alias("users"),
+        F.greatest(F.lit(1), F.hll_sketch_estimate(F.hll_sketch_agg("userId", precision))).cast("bigint").alias("users"),
     )
 
 
@@ -339,10 +340,7 @@ def load_rating_tables(spark: SparkSession, csv_paths: dict, location: str, name
             df.write.mode("overwrite").parquet(f"{location}/{kind}")
             stored = spark.read.parquet(f"{location}/{kind}")
         counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(kind).alias("table"), "n_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return stack(counts)
 
 
 # --- Entry points over a folder of tables ----------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -23,7 +23,6 @@ from tidemill.functions.numbers import (
     NULL,
     NUMBER,
     grouped_number,
-    grouped_number,
     only_grouped_numbers,
     scale_exact,
     strip_space,
@@ -31,10 +30,14 @@ from tidemill.functions.numbers import (
 )
 from tidemill.operators.relational import (
     bottom_k_per_group,
+    equals,
+    in_ignore_case,
     largest_k_per_group,
+    not_marked,
     pivot_ranks,
     row_index,
     sort_report,
+    stack,
     top_k_per_group,
     union_tagged,
 )
@@ -89,7 +92,7 @@ def equity_rows(
     strict: bool = True,
 ) -> DataFrame:
     """Rows of ``variable`` for the industries (lower-cased name match), with the parsed ``value``."""
-    rows = (F.col(VARIABLE) == variable) & F.lower(F.col(NAME)).isin(*industries)
+    rows = equals(**{VARIABLE: variable}) & in_ignore_case(NAME, industries)
     return _with_value(survey, rows, strict)
 
 
@@ -137,7 +140,7 @@ def dollar_rows(
     strict: bool = True,
 ) -> DataFrame:
     """Rows in ``units`` (exact match) whose Value is neither NULL nor a marker, with parsed ``value``."""
-    return _with_value(survey, (F.col(UNITS) == units) & ~F.col(VALUE).isin(*markers), strict)
+    return _with_value(survey, equals(**{UNITS: units}) & not_marked(VALUE, markers), strict)
 
 
 def total_by_variable(survey: DataFrame, units: str = DOLLARS, strict: bool = True) -> DataFrame:
@@ -188,14 +191,12 @@ def dollar_rows_ranked(survey: DataFrame, units: str = DOLLARS, strict: bool = F
         order=[F.col("value").desc(), F.col(VARIABLE).asc_nulls_last()],
         group=["Year"],
         index_col="top_rank",
+        size_col="__n",
     ).withColumn("top_rank", F.col("top_rank") + 1)
     per_value = ranked.groupBy("Year", "value").agg(
         F.min("top_rank").alias("__first"), F.count(F.lit(1)).alias("__equal")
     ).withColumnsRenamed({"Year": "__vy", "value": "__vv"})
-    per_year = ranked.groupBy("Year").agg(F.count(F.lit(1)).alias("__n")).withColumnRenamed("Year", "__yy")
-    joined = ranked.join(
-        per_value, on=[F.col("Year").eqNullSafe(F.col("__vy")), F.col("value") == F.col("__vv")]
-    ).join(per_year, on=F.col("Year").eqNullSafe(F.col("__yy")))
+    joined = ranked.join(per_value, on=[F.col("Year").eqNullSafe(F.col("__vy")), F.col("value") == F.col("__vv")])
     bot = F.col("top_rank") + F.col("__n") - 2 * F.col("__first") + 2 - F.col("__equal")
     return joined.select(
         VARIABLE,
@@ -309,8 +310,8 @@ REPORTS = (
 def count_unparsed(survey: DataFrame, markers: Sequence[str] = MARKERS) -> DataFrame:
     """One row: measures that would fail a strict report among the rows the reports keep."""
     unparsed = F.col(VALUE).isNotNull() & grouped_number(VALUE).isNull()
-    equity = (F.col(VARIABLE) == EQUITY_VARIABLE) & F.lower(F.col(NAME)).isin(*EQUITY_INDUSTRIES)
-    dollars = (F.col(UNITS) == DOLLARS) & ~F.col(VALUE).isin(*markers)
+    equity = equals(**{VARIABLE: EQUITY_VARIABLE}) & in_ignore_case(NAME, EQUITY_INDUSTRIES)
+    dollars = equals(**{UNITS: DOLLARS}) & not_marked(VALUE, markers)
     return survey.agg(F.count_if(unparsed & (equity | dollars)).alias("n_unparsed"))
 
 
@@ -354,10 +355,7 @@ def run_survey_reports(
         )
         for name in REPORTS
     ]
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+    return stack(counts)
 
 
 # --- Entry points over a folder of tables (lenient, as the stored table holds markers) -------------

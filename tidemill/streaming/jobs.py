@@ -9,9 +9,8 @@ off, and every sink is exactly-once:
   folder with overwrite, so a replayed batch replaces what it wrote before.
 
 Redelivered copies of a message repeat the whole row, arrival time included.
-Typed tables keep one row per ``event_id`` with a watermark on the arrival
-time (``published_at``), so the de-duplication state covers a bounded window
-instead of every event ever seen. The runs here use ``availableNow``
+Typed tables keep one row per ``event_id``: each micro-batch leaves out events
+that earlier batches have written, however late a copy comes. The runs here use ``availableNow``
 triggers: process what the source holds, then stop.
 """
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemill.operators.relational import stack
 from tidemill.sources.files import CSV_WRITE_OPTIONS, read_csv
 from tidemill.streaming.messages import (
     MESSAGE_COLUMNS,
@@ -214,10 +214,7 @@ def activity_stream_run(spark: SparkSession, source: MessageSource, out_dir: str
             read_typed_table(spark, f"{out_dir}/tables", kind).agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(kind).alias("sink"), "n_rows")
         )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return stack(counts)
 
 
 # --- Monitoring over the landed messages --------------------------------------------------------
