@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +60,11 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Class of every code point; composition of a function with a class; functions as rows of states; slice starts."""
     kinds = np.full(0x110000, SIGN, np.uint8)
     every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
-    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", GAP)):
-        for m in regex.finditer(pattern, every):
-            kinds[ord(m[0][0]) : ord(m[0][-1]) + 1] = kind
+    # The classes that tiktoken itself uses, as libraries follow different Unicode versions: it leaves out what a pattern does not match.
+    raw = {bytes([b]): b for b in range(256)}
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", GAP)):
+        matched = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=raw, special_tokens={}).encode_ordinary(every)
+        kinds[np.frombuffer(bytes(matched).decode().encode("utf-32-le"), np.uint32)] = kind
     single = [tuple(_step(s, k)[0] for s in range(8)) for k in range(9)]
     known, after = {tuple(range(8)): 0}, []
     queue = list(known)
