@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -41,35 +42,75 @@ ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|newsletter|subscri\w+|paywall|sidebar|side|menu|nav\w*"
     r"|breadcrumbs?|footer|header|masthead|comments?|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommend\w*|popup|modal|overlay|widget"
     r"|search|login|signup|pagination|pager|toolbar|complementary|contentinfo|hidden)(?:$|[\s_-])", re.I)
+#: Those of reader comments, which may be longer than the text they are about.
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|respond)(?:$|[\s_-])", re.I)
 
 
-def _attributes(text: str) -> tuple[str, bool]:
-    """Class words as they go into a path, and whether the element is set aside."""
-    label, aside = "", False
+@dataclass
+class Named:
+    """An element whose class, id or role speaks of a menu, sidebar or the like, and what it holds."""
+
+    outer: int  # the place in the page's list of the next such element around it; -1 if there is none
+    readers: bool
+    main: bool = False
+    lead: bool = False  # the page's first article element or first main heading
+    size: int = 0  # characters outside links
+    kept: bool = False
+
+
+def _attributes(text: str) -> tuple[str, bool, str]:
+    """Class words as they go into a path, whether the element is hidden, and the names that speak for setting it aside."""
+    label, hidden, names = "", False, ""
     for name, *values in NAMED.findall(text):
         value, name = next(filter(None, values), ""), name.lower()
-        aside = aside or name == "hidden" or (value.lower() == "true" if name == "aria-hidden" else bool(ASIDE.search(value)))
+        hidden = hidden or name == "hidden" or (name == "aria-hidden" and value.lower() == "true")
+        if name in ("class", "id", "role") and ASIDE.search(value):
+            names += f" {value}"
         if name == "class":
             label = "." + ".".join(re.sub(r"\d+", "0", value.replace(">", "")).split())
-    return label, aside
+    return label, hidden, names
+
+
+def _without_asides(blocks: list[tuple[str, str, int, int]], named: list[Named]) -> list[tuple[str, str, int]]:
+    """The blocks outside named elements, and those in elements that wrap the main text whatever their name says.
+
+    Such a wrapper holds the main element, or half of the text with an article
+    or first heading, or nearly all text. Reader comments do not count as text here.
+    """
+    total = 0
+    for _, text, linked, k in blocks:
+        total += len(text) - linked
+        if k >= 0:
+            named[k].size += len(text) - linked
+    total -= sum(x.size for x in named if x.readers and not (x.main or x.lead))
+    for x in reversed(named):  # inner elements come after those around them
+        x.kept = x.main or (x.lead and 2 * x.size >= total) or (not x.readers and x.size > 0 and x.size >= 0.8 * total)
+        if x.outer >= 0:
+            outer = named[x.outer]
+            outer.main |= x.main
+            outer.lead |= x.lead and x.kept
+            outer.size += 0 if x.readers and not x.kept else x.size
+    for x in named:
+        x.kept = x.kept and (x.outer < 0 or named[x.outer].kept)
+    return [(path, text, linked) for path, text, linked, k in blocks if k < 0 or named[k].kept]
 
 
 def blocks_of(html: str) -> list[tuple[str, str, int]]:
     """The page's text blocks in order: container path, text, and characters of it in links."""
-    out, stack, pieces = [], [], []  # of the stack: tag, path, set aside, in a link
-    path, aside, linked, in_links, at = "", False, False, 0, 0
+    out, stack, pieces, named = [], [], [], []  # of the stack: tag, path, set aside, in a link, innermost named element
+    path, aside, linked, inner, in_links, at, led = "", False, False, -1, 0, 0, set()
 
     def close() -> None:
         nonlocal in_links
         if pieces and (text := " ".join("".join(pieces).split())):
-            out.append((path, text, min(in_links, len(text))))
+            out.append((path, text, min(in_links, len(text)), inner))
         pieces.clear()
         in_links = 0
 
     def back_to(depth: int) -> None:
-        nonlocal path, aside, linked
+        nonlocal path, aside, linked, inner
         del stack[depth:]
-        path, aside, linked = stack[-1][1:] if stack else ("", False, False)
+        path, aside, linked, inner = stack[-1][1:] if stack else ("", False, False, -1)
 
     for mark in MARKUP.finditer(html):
         if mark.start() > at and not aside:
@@ -100,15 +141,26 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
                         break
                     if stack[depth][0] not in INLINE:
                         break
-            label, off = _attributes(mark[4]) if mark[4] else ("", False)
+            label, hidden, names = _attributes(mark[4]) if mark[4] else ("", False, "")
             if tag in CONTAINERS:
                 path = f"{path}>{tag}{label}"
-            aside, linked = aside or tag in LEFT_OUT or (off and tag not in ("html", "body")), linked or tag == "a"
-            stack.append((tag, path, aside, linked))
+            off = hidden or (names and tag in INLINE)
+            aside, linked = aside or tag in LEFT_OUT or bool(off and tag not in ("html", "body")), linked or tag == "a"
+            if not aside and tag not in ("html", "body"):
+                if names:
+                    named.append(Named(inner, bool(READERS.search(names))))
+                    inner = len(named) - 1
+                lead = tag in ("article", "h1") and tag not in led and not READERS.search(names)
+                if lead:
+                    led.add(tag)
+                if inner >= 0:
+                    named[inner].main |= tag == "main"
+                    named[inner].lead |= lead
+            stack.append((tag, path, aside, linked, inner))
     if at < len(html) and not aside:
         pieces.append(unescape(html[at:].split("<", 1)[0] if re.match(r"[^<]*<[a-zA-Z/!][^>]*\Z", html[at:]) else html[at:]))
     close()
-    return out
+    return _without_asides(out, named)
 
 
 def vote(blocks: list[tuple[str, str, int]], most: float = 0.9) -> str:
