@@ -164,16 +164,31 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
 
 
 def vote(blocks: list[tuple[str, str, int]], most: float = 0.9) -> str:
-    """The path of the deepest container with nearly all text outside links; an article or main element is taken whole."""
+    """The path of the main text: an article or main element, or else the deepest container that leaves none of it out.
+
+    The search starts at the deepest container with nearly all text outside
+    links. Titles and leads often stand beside it, so the containers around it
+    are taken for as long as they add text; the body only if it holds text itself.
+    """
     scores: Counter = Counter()
+    own: Counter = Counter()
     for path, text, linked in blocks:
         steps = path.split(">")
+        own[path] += len(text) - linked
         for depth in range(1, len(steps) + 1):
             scores[">".join(steps[:depth])] += len(text) - linked
     top = max(scores.values(), default=0)
     best = max((p for p, s in scores.items() if s >= most * top), key=lambda p: (p.count(">"), scores[p], p), default="")
     whole = re.match(r".*?>(?:article|main)[^>]*", best)
-    return whole[0] if whole else best
+    if whole:
+        return whole[0]
+    around = best
+    while ">" in around:
+        around = around.rpartition(">")[0]
+        page = around.rpartition(">")[2].partition(".")[0] in ("", "html", "body")
+        if scores[around] > scores[best] and (own[around] or not page):
+            best = around
+    return best
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
