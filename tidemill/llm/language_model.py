@@ -1,12 +1,14 @@
-"""Scores texts with a hashed maximum-entropy language model.
+"""Scores texts with a maximum-entropy language model.
 
-The next word is predicted in two factors: its class, by a softmax over hashed
+The next word is predicted in two factors: its class, by a softmax over
 features of the words before it (the last word, the one before that, and
 both), and the word within its class by its share of the class. Classes gather
-words that follow the same frequent words. The softmax is trained by
-gradient steps that run on all partitions side by side and are then averaged.
-Words too rare for the shared table form one class, whose counts stay in Spark
-and are looked up by a join, so the vocabulary may grow with the corpus.
+words that follow the same frequent words. Every feature of the corpus has its
+own weights, one for each class seen with it. They come from one step of
+iterative scaling, which needs only how often feature and class meet, so the
+counts of all partitions simply add up. These counts and those of the words
+stay in stored tables and are joined to the texts that ask for them, so both
+may grow with the corpus.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from tidemill.session import scratch_path, table_path
 CLASSES = 32  # the first for the text's end, the second for rare words
 COMMON = 1 << 15  # words in the shared table
 SIGNS = 32  # frequent words that tell classes apart
-ROWS = 1 << 12  # weight rows of each kind of feature
+BITS = 42  # of a feature's hash
+DOUBT = 5.0  # by how many expected meetings with each class a feature's counts are smoothed
+ASKED = 1 << 22  # bytes of text whose features are looked up together
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)  # stand for a text's two ends
 SLOTS = 1 << 18
 
@@ -37,18 +41,30 @@ def tokens_of(texts: list[bytes], hasher: WordHashes) -> tuple[np.ndarray, np.nd
     return np.insert(words, begins[1:], END), begins + np.arange(len(begins))
 
 
+def tokens_in(table: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a table's column ``text``, hashed in small pieces."""
+    hasher, tokens, begins = WordHashes(fold=True), [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(table.to_batches() if isinstance(table, pa.Table) else [table]):
+        words, starts = tokens_of(text_bytes(part), hasher)
+        tokens.append(words)
+        begins.append(starts[1:] + begins[-1][-1])
+    return np.concatenate(tokens), np.concatenate(begins)
+
+
 def _slot(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(46)).astype(np.int64)
 
 
 @dataclass
 class Model:
-    """The shared table of common words (one to a slot; others count as rare) and the weights."""
+    """The shared table of common words (one to a slot; others count as rare), the classes' shares, and where the features are stored."""
 
     words: np.ndarray
     classes: np.ndarray
     counts: np.ndarray
-    weights: np.ndarray
+    shares: np.ndarray
+    features: str = ""
+    blocks: int = 1
     total: int = 0
     types: int = 0
     rare_total: int = 0
@@ -64,33 +80,124 @@ class Model:
 
 
 def features(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Weight rows of each token's three features."""
+    """Hashes of each token's three features."""
     last = np.concatenate([[START], tokens[:-1]])
     last[begins[:-1]] = START
     before = np.concatenate([[START], last[:-1]])
     before[begins[:-1]] = START
-    both = mixed(last * np.uint64(3) + before)
-    return np.stack([(x % np.uint64(ROWS)).astype(np.int64) + k * ROWS for k, x in enumerate((last, before, both))])
+    return np.stack([mixed(x) for x in (last + np.uint64(1), before + np.uint64(2), last * np.uint64(3) + before)]) >> np.uint64(64 - BITS)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned numbers in little space: all first bytes, then all second bytes and so on, compressed."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + (pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(values) else b"")
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view("<u8").ravel()
 
 
-def class_log_odds(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Natural log of every class's probability."""
-    score = weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
-    score -= score.max(axis=1, keepdims=True)
-    return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=np.uint64(0))
 
 
-def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float = 0.3) -> None:
-    """One AdaGrad step on a batch, in place."""
-    slope = np.exp(class_log_odds(rows, weights))
-    slope[np.arange(len(classes)), classes] -= 1
-    for kind in rows:
-        order = np.argsort(kind, kind="stable")
-        row = kind[order]
-        first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-        step = np.add.reduceat(slope[order], first, axis=0) / np.sqrt(np.diff(np.append(first, len(row))))[:, None]
-        squares[row[first]] += step**2
-        weights[row[first]] -= rate * step / np.sqrt(squares[row[first]] + 1e-6)
+def _edges(keys: np.ndarray, blocks: int, shift: int = 0) -> np.ndarray:
+    """Where each block's part begins in sorted keys, and the end; blocks are equal ranges of feature hashes."""
+    return np.searchsorted(keys, np.array([-(-(b << BITS) // blocks) << shift for b in range(blocks + 1)], np.uint64))
+
+
+def count_features(docs: DataFrame, model: Model) -> DataFrame:
+    """How often each feature meets each class: a row for every block, with sorted keys (feature, then class in five bits) and counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, size=ASKED):
+            tokens, begins = tokens_in(part)
+            keys = features(tokens, begins) << np.uint64(5) | model.classes_of(tokens).astype(np.uint64)
+            keys, n = np.unique(keys, return_counts=True)
+            edges = _edges(keys, model.blocks, 5)
+            some = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([b for b, _ in some], pa.int32()),
+                "keys": pa.array([packed(_gaps(keys[at])) for _, at in some], pa.binary()), "counts": pa.array([packed(n[at]) for _, at in some], pa.binary())})
+
+    def add(found: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in found["keys"]])
+        n = np.concatenate([unpacked(x.as_py()) for x in found["counts"]])
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return pa.table({"block": found["block"][:1], "keys": pa.array([packed(_gaps(keys[first]))], pa.binary()),
+                         "counts": pa.array([packed(np.add.reduceat(n, first))], pa.binary())})
+
+    kinds = "block int, keys binary, counts binary"
+    return docs.mapInArrow(run, kinds).groupBy("block").applyInArrow(add, kinds)
+
+
+def look_up(texts: DataFrame, model: Model) -> DataFrame:
+    """For the texts of every ``part``, what is stored of their features: places among the part's sorted features in a block, and counts."""
+    def ask(found: pa.Table) -> pa.Table:
+        keys = np.unique(features(*tokens_in(found)))
+        edges = _edges(keys, model.blocks)
+        some = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+        return pa.table({"block": pa.array([b for b, _ in some], pa.int32()), "part": pa.array([found["part"][0].as_py()] * len(some), pa.int64()),
+                         "asked": pa.array([packed(_gaps(keys[at])) for _, at in some], pa.binary())})
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        keys, n = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        if stored.num_rows:
+            keys, n = np.cumsum(unpacked(stored["keys"][0].as_py()), dtype=np.uint64), unpacked(stored["counts"][0].as_py())
+        places, counts = [], []
+        for x in asked["asked"]:
+            want = np.cumsum(unpacked(x.as_py()), dtype=np.uint64) << np.uint64(5)
+            start, end = np.searchsorted(keys, want), np.searchsorted(keys, want + np.uint64(32))
+            many = end - start
+            at = np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
+            place = np.repeat(np.arange(len(want), dtype=np.uint64), many) << np.uint64(5) | keys[at] & np.uint64(31)
+            places.append(packed(_gaps(place)))
+            counts.append(packed(n[at]))
+        return pa.table({"part": asked["part"], "block": asked["block"], "places": pa.array(places, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    asked = texts.groupBy("part").applyInArrow(ask, "block int, part long, asked binary")
+    stored = texts.sparkSession.read.schema("block int, keys binary, counts binary").parquet(model.features)
+    return asked.groupBy("block").cogroup(stored.groupBy("block")).applyInArrow(answer, "part long, block int, places binary, counts binary")
+
+
+class ClassOdds:
+    """The softmax over classes for the texts of one part, given what was looked up for them."""
+
+    def __init__(self, hashes: np.ndarray, found: pa.Table, model: Model):
+        keys, rows = np.unique(hashes, return_inverse=True)
+        self.rows = rows.reshape(hashes.shape)
+        edges = _edges(keys, model.blocks)
+        answers = sorted(zip(found["block"].to_pylist(), found["places"], found["counts"]), key=lambda x: x[0])
+        places = [np.cumsum(unpacked(p.as_py()), dtype=np.uint64) + np.uint64(int(edges[b]) << 5) for b, p, _ in answers]
+        place = np.concatenate([np.zeros(0, np.uint64), *places])
+        n = np.concatenate([np.zeros(0, np.uint64), *(unpacked(c.as_py()) for _, _, c in answers)])
+        self.row, self.kind = (place >> np.uint64(5)).astype(np.int64), (place & np.uint64(31)).astype(np.int64)
+        # a third of the step, as three features share it; classes never seen with a feature keep a weight of zero
+        self.weight = (np.log1p(n / (DOUBT * model.shares[self.kind])) / 3).astype(np.float32)
+        self.start = np.searchsorted(self.row, np.arange(len(keys) + 1))
+        self.prior = np.log(model.shares).astype(np.float32)
+        # single words have few features with many classes, so their weights are spread out once
+        single = np.zeros(len(keys), bool)
+        single[self.rows[:2]] = True
+        self.line = np.cumsum(single) - 1
+        self.lines = np.zeros((single.sum(), CLASSES), np.float32)
+        some = single[self.row]
+        self.lines[self.line[self.row[some]], self.kind[some]] = self.weight[some]
+
+    def __call__(self, at: slice) -> np.ndarray:
+        """Natural log of every class's probability, for a run of tokens."""
+        last, before, both = self.rows[:, at]
+        many = self.start[both + 1] - self.start[both]
+        entry = np.arange(many.sum()) + np.repeat(self.start[both] - np.cumsum(many) + many, many)
+        cell = np.repeat(np.arange(len(both)) * CLASSES, many) + self.kind[entry]
+        score = np.bincount(cell, self.weight[entry], len(both) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
+        score += self.prior + self.lines[self.line[last]] + self.lines[self.line[before]]
+        score -= score.max(axis=1, keepdims=True)
+        return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
 
 
 def _totals(docs: DataFrame, work: Callable[[Iterator[list[bytes]]], np.ndarray], kind: type, width: int, blocks: int = 16) -> np.ndarray:
@@ -134,7 +241,7 @@ def train(docs: DataFrame, text_column: str = "text") -> tuple[Model, DataFrame]
 
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     words, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    model = Model(np.zeros(SLOTS, np.uint64), np.ones(SLOTS, np.int64), np.zeros(SLOTS), np.zeros((3 * ROWS, CLASSES), np.float32), total, types)
+    model = Model(np.zeros(SLOTS, np.uint64), np.ones(SLOTS, np.int64), np.zeros(SLOTS), np.ones(CLASSES), total=total, types=types)
     slot, first = np.unique(_slot(words), return_index=True)  # where two words meet, the more frequent one stays
     model.words[slot], model.counts[slot] = words[first], n[first]
     model.rare_total, model.rare_types = int(total - n[first].sum()), int(types - len(first))
@@ -164,22 +271,11 @@ def train(docs: DataFrame, text_column: str = "text") -> tuple[Model, DataFrame]
     model.classes[slot[words[first] == END]] = 0
     share = np.bincount(model.classes[slot], n[first], CLASSES)
     share[1] += model.rare_total
-    model.weights[:] = np.log((share + 1) / (share.sum() + CLASSES)) / 3
+    model.shares = (share + 1) / (share.sum() + CLASSES)
 
-    def steps(texts: Iterator[list[bytes]]) -> np.ndarray | None:
-        hasher, weights, squares, seen = WordHashes(fold=True), model.weights.copy(), np.zeros_like(model.weights), np.zeros(3 * ROWS)
-        for part in texts:
-            tokens, begins = tokens_of(part, hasher)
-            rows, classes = features(tokens, begins), model.classes_of(tokens)
-            seen += np.bincount(rows.ravel(), minlength=3 * ROWS)
-            for at in range(0, len(tokens), 1 << 15):
-                descend(weights, squares, rows[:, at : at + (1 << 15)], classes[at : at + (1 << 15)])
-        trust = np.sqrt(seen)[:, None] / 1000  # partitions that saw a feature more often weigh more
-        return np.hstack([(weights - model.weights) * trust, trust]) if seen.any() else None
-
-    moved = _totals(docs, steps, np.float16, CLASSES + 1)
-    if len(moved):
-        model.weights += (moved[:, :-1] / np.maximum(moved[:, -1:], 1e-6)).astype(np.float32)
+    model.blocks = 1 + int((total / 10_000) ** 0.5)
+    model.features = scratch_path(spark, "features")
+    count_features(docs, model).write.parquet(model.features)
     return model, counts
 
 
@@ -189,37 +285,39 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
     A null text is empty and has its end as only token. Rows that share an id, or have none, are added up.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ASKED
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("long"))
     kind = rows.schema["id"].dataType.simpleString()
     names = ["id", "rare", "word", "n", "known", "base", "score"]
     share = np.log10(np.maximum(model.counts, 1)) - np.log10(np.maximum(1, np.bincount(model.classes, model.counts, CLASSES)))[model.classes]
     base = np.log10((model.counts + 1) / (model.total + model.types + 1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHashes(fold=True)
-        for part in slices(batches, size=1 << 21):
-            tokens, begins = tokens_of(text_bytes(part), hasher)
-            slot, common = model.common(tokens)
-            rows, classes = features(tokens, begins), np.where(common, model.classes[slot], 1)
-            value = np.empty(len(tokens))
-            for at in range(0, len(tokens), 1 << 15):
-                to = slice(at, at + (1 << 15))
-                odds = class_log_odds(rows[:, to], model.weights)
-                value[to] = odds[np.arange(len(odds)), classes[to]] / np.log(10)
-            value += np.where(common, share[slot], 0)
-            add = lambda x: np.add.reduceat(x, begins[:-1])
-            ids, doc = part.column("id"), np.repeat(np.arange(part.num_rows), np.diff(begins))
-            n = add(common.astype(np.int64))
-            whole = (np.zeros(len(n), bool), np.arange(len(n)), n, n, add(np.where(common, base[slot], 0.0)), add(value))
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, whole)], names)
-            rare = np.flatnonzero(~common)
-            if len(rare):
-                order = rare[np.lexsort((tokens[rare], doc[rare]))]
-                first = np.flatnonzero(np.append(True, (np.diff(doc[order]) != 0) | (tokens[order][1:] != tokens[order][:-1])))
-                none = np.zeros(len(first))
-                some = (none == 0, tokens[order[first]].view(np.int64), np.diff(np.append(first, len(order))), none.astype(np.int64), none, none)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc[order[first]])), *map(pa.array, some)], names)
-
-    found = rows.mapInArrow(run, f"id {kind}, rare boolean, word long, n long, known long, base double, score double")
+    def run(part: pa.Table, looked_up: pa.Table) -> pa.Table:
+        tokens, begins = tokens_in(part)
+        slot, common = model.common(tokens)
+        odds_of, classes = ClassOdds(features(tokens, begins), looked_up, model), np.where(common, model.classes[slot], 1)
+        value = np.empty(len(tokens))
+        for at in range(0, len(tokens), 1 << 15):
+            to = slice(at, at + (1 << 15))
+            odds = odds_of(to)
+            value[to] = odds[np.arange(len(odds)), classes[to]] / np.log(10)
+        value += np.where(common, share[slot], 0)
+        add = lambda x: np.add.reduceat(x, begins[:-1])
+        ids, doc = part["id"].combine_chunks(), np.repeat(np.arange(part.num_rows), np.diff(begins))
+        n = add(common.astype(np.int64))
+        whole = (np.zeros(len(n), bool), np.arange(len(n)), n, n, add(np.where(common, base[slot], 0.0)), add(value))
+        made = [pa.table([ids, *map(pa.array, whole)], names)]
+        rare = np.flatnonzero(~common)
+        if len(rare):
+            order = rare[np.lexsort((tokens[rare], doc[rare]))]
+            first = np.flatnonzero(np.append(True, (np.diff(doc[order]) != 0) | (tokens[order][1:] != tokens[order][:-1])))
+            none = np.zeros(len(first))
+            some = (none == 0, tokens[order[first]].view(np.int64), np.diff(np.append(first, len(order))), none.astype(np.int64), none, none)
+            made.append(pa.table([ids.take(pa.array(doc[order[first]])), *map(pa.array, some)], names))
+        return pa.concat_tables(made)
+
+    found = rows.groupBy("part").cogroup(look_up(rows, model).groupBy("part")).applyInArrow(
+        run, f"id {kind}, rare boolean, word long, n long, known long, base double, score double")
     joined = found.join(counts.select("word", F.col("n").alias("c"), F.lit(True).alias("rare")), ["word", "rare"], "left")
     c = F.coalesce("c", F.lit(0))
     part = lambda column, size: F.when(F.col("rare"), F.col("n") * F.log10((c + 1) / F.lit(float(size)))).otherwise(F.col(column))
