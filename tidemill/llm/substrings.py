@@ -1,11 +1,11 @@
-"""Removes passages that earlier text already holds, by factoring documents against indexed reference blocks.
-
-A reference block is a few megabytes of documents whose runs of ``window``
-words are indexed by hash with their first place. A document is parsed from
-left to right into factors: maximal runs of windows that its own block or
-another one has at an earlier place. Windows that straddle two factors are
-looked up like all others, so the spans are exact also where a passage goes on
-from one reference into the next.
+"""Removes passages that earlier text already holds, by joining the documents' word windows on their hashes.
+
+A block is a few megabytes of documents whose runs of ``window`` words are
+indexed by hash with their first place. A window that its own block or another
+one has at an earlier place is repeated, and repeated windows that are
+neighbours in a document make up one span. No single earlier passage is
+followed word by word: every window is looked up on its own, so the spans are
+whole also where a passage goes on from one earlier text into the next.
 
 The blocks' indexes meet in buckets chosen by a window's anchor, the run of a
 few words in it with the smallest hash. Equal windows have equal anchors, and
