@@ -259,12 +259,12 @@ def _mapped(rows: DataFrame, ranks_path: str, column: str, build: Callable, keep
     return rows.mapInArrow(run, f"id {kind}, {'ids binary, ' * keep}out binary")
 
 
-def token_digests(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
+def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document of the ``documents`` table: token count and SHA-256 of its ids and of the bytes decoded from them.
 
-    The ranks default to the multilingual vocabulary in the folder TOKENIZER_DIR.
+    The ranks are those of the multilingual vocabulary in the folder TOKENIZER_DIR.
     """
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(table_path(source_dir, "documents"))
     return decode(encode(docs, ranks_path), ranks_path).select(
         "doc_id",

@@ -212,10 +212,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -
     return pack(token_pieces(docs, tokenizer_path, capacity), docs.count(), capacity)
 
 
-def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of the ``documents`` table and their places in sequences of at most 4096 tokens.
 
-    The tokenizer defaults to the lower-casing word vocabulary in the folder TOKENIZER_DIR.
+    The tokenizer is the lower-casing word vocabulary in the folder TOKENIZER_DIR.
     """
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(spark.read.parquet(table_path(source_dir, "documents")), tokenizer_path)
