@@ -9,9 +9,9 @@ in vain; every count is exact.
 Each task counts in a trie of word ids. Near its root, words are branches; below
 hang hash containers for whole rests of phrases, and a container that grows too
 large bursts into a branch of smaller ones. When the trie holds too much, its
-largest subtrees are written out whole as sorted runs. Ranges of phrases then
-merge their runs. The ranges are cut by the number of rows, so a first word that
-very many phrases share is spread over several.
+largest subtrees are written out whole as sorted runs. The runs of all tasks
+meet by a hash of the whole phrase, not of its first words: a first word that
+very many phrases share would fill one partition.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,17 +93,23 @@ def _phrases(before: tuple[int, ...], held: dict) -> Iterator[tuple[tuple[int, .
             yield before + rest, count
 
 
-class Words(dict):
+class Words:
     """Ids of words, given in order of appearance; -1 for the end of a piece."""
 
     def __init__(self) -> None:
-        super().__init__({END: -1})
-        self.names: list[bytes] = []
+        self.ids, self.names, self.codes = {END: -1, b"": -1}, [], np.zeros(0, np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = new = len(self.names)
-        self.names.append(word)
-        return new
+    def of(self, texts: list[bytes]) -> np.ndarray:
+        """The word ids of texts, with pieces and texts apart."""
+        joined = END.join(texts).translate(READ_AS).replace(END, b" " + END + b" ")
+        whole = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, len(joined)], np.int32)), pa.py_buffer(joined))
+        found = pc.ascii_split_whitespace(whole).flatten().cast(pa.binary()).dictionary_encode()
+        names = found.dictionary.to_pylist()
+        new = [w for w in names if w not in self.ids]
+        self.ids.update(zip(new, range(len(self.names), len(self.names) + len(new))))
+        self.names += new
+        self.codes = np.append(self.codes, np.array([word_code(w) for w in new], np.uint64))
+        return np.array([self.ids[w] for w in names], np.int64)[found.indices.to_numpy()]
 
 
 def word_code(word: bytes) -> int:
@@ -166,27 +173,24 @@ def _runs(docs: DataFrame, lengths: Sequence[int], known: Known | None) -> DataF
             ["lang", "phrase", "words", "f"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codes, tries, known = Words(), np.zeros(0, np.uint64), {}, sent.value
+        words, tries, known = Words(), {}, sent.value
         for part in slices(batches, size=1 << 23):
             by_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(part.column("lang").to_pylist(), text_bytes(part)):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                joined = END.join(texts).translate(READ_AS).replace(END, b" " + END + b" ").split()
-                ids = np.fromiter(map(words.__getitem__, joined), np.int64, len(joined))
-                codes = np.append(codes, np.array([word_code(w) for w in words.names[len(codes) :]], np.uint64))
                 trie = tries.setdefault(lang, PhraseTrie())
-                for columns, counts in phrases_in(ids, codes, lengths, known):
+                for columns, counts in phrases_in(words.of(texts), words.codes, lengths, known):
                     for phrase, count in zip(zip(*(c.tolist() for c in columns)), counts.tolist()):
                         trie.add(phrase, count)
             held = sum(t.held for t in tries.values())
-            fresh = len(words) > WORDS
+            fresh = len(words.names) > WORDS
             if held > TRIE or fresh:
                 for lang, trie in tries.items():
                     for phrases in _joined(trie.take(0 if fresh else trie.held * TRIE // (2 * held))):
                         yield rows(lang, phrases, words.names)
             if fresh:
-                words, codes = Words(), np.zeros(0, np.uint64)
+                words = Words()
         for lang, trie in tries.items():
             for phrases in _joined(trie.take(0)):
                 yield rows(lang, phrases, words.names)
@@ -236,11 +240,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     found, totals, known = [], None, None
     for lengths in [(1,), (2,), tuple(range(3, longest + 1))]:
         if lengths and lengths[0] <= longest:
-            runs = _stored(_runs(docs, lengths, known), "phrase-runs")
+            # Dealt out by hand, as another merge within each task would find next to nothing.
+            runs = _runs(docs, lengths, known).repartition("lang", "phrase")
+            counts = runs.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("f").alias("f"))
+            counts = _stored(counts if totals is None else counts.where(F.col("f") >= least), "phrases")
             if totals is None:
-                totals = runs.groupBy("lang").agg(F.sum("f").alias("n"))
-            counts = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("f").alias("f"))
-            found.append(_stored(counts.where(F.col("f") >= least), "phrases"))
+                totals = counts.groupBy("lang").agg(F.sum("f").alias("n"))
+            found.append(counts.where(F.col("f") >= least))
             known = _known(found[-1], lengths[0]) if lengths[0] < min(3, longest) else None
     every = found[0]
     for more in found[1:]:
