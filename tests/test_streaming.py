@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
+from tidemill.streaming import backfill, typed_tables
 from tidemill.streaming import jobs as J
 from tidemill.streaming.messages import MESSAGE_SCHEMA, MessageSource, decode_route, quarantine
 
@@ -197,3 +198,44 @@ def test_archived_tags_join_the_batch_tags(spark, source, tmp_out):
     J.stream_raw_archive(spark, source, f"{tmp_out}/archive", f"{tmp_out}/cp")
     got = J.archive_tag_features(spark, tags, f"{tmp_out}/archive", f"{tmp_out}/features")
     assert [tuple(r) for r in got.collect()] == [(10, "space", 3, 2)]  # the redelivered event counts once, its user not again
+
+
+def test_known_events_are_looked_up_only_among_the_days_of_a_batch(spark, tmp_out):
+    path, day = f"{tmp_out}/ratings", 24 * 60
+    typed_tables.create_typed_table(spark, path, "ratings")
+    rows = lambda *m: decode_route(spark.createDataFrame(list(m), MESSAGE_SCHEMA), "ratings")
+    typed_tables.write_batch(rows(msg(1, 0, "ratings", RATING), msg(2, 3 * day, "ratings", RATING)), path, 0)
+    again = rows(msg(1, 0, "ratings", RATING), msg(3, 5, "ratings", RATING), msg(3, 5, "ratings", RATING))
+    fresh = typed_tables.new_events(again, path, "ratings", [at(0).date()], 1)
+    assert [r.event_id for r in fresh.collect()] == [3]
+    read = typed_tables.read_typed_rows(spark, path, "ratings", [at(0).date()])
+    assert len(read.inputFiles()) == 2 and not any(f"day={at(3 * day).date()}" in f for f in read.inputFiles())
+    typed_tables.write_batch(again.dropDuplicates(["event_id"]), path, 0)  # a batch written again replaces itself
+    assert sorted(r.event_id for r in typed_tables.read_typed_rows(spark, path, "ratings").collect()) == [1, 2, 3]
+
+
+def test_backfill_repairs_the_tables_and_a_second_run_adds_nothing(spark, source, tmp_path_factory, tmp_out):
+    whole = J.stream_load_tables(spark, source, f"{tmp_out}/whole", f"{tmp_out}/cp1")
+    J.stream_raw_archive(spark, source, f"{tmp_out}/archive", f"{tmp_out}/cp2")
+    seen = write_files(spark, str(tmp_path_factory.mktemp("in")), [FILES[0][0], FILES[0][3]])
+    J.stream_load_tables(spark, seen, f"{tmp_out}/tables", f"{tmp_out}/cp3")
+    report = lambda: {(r.kind, str(r.day)): (r.n_events, r.n_added) for r in backfill.archive_backfill(spark, f"{tmp_out}/archive", f"{tmp_out}/tables").collect()}
+    first = report()
+    assert first == {("ratings", "2024-03-01"): (3, 2), ("ratings", "2024-03-02"): (1, 1), ("tags", "2024-03-01"): (1, 1),
+                     ("movies", "2024-03-01"): (1, 0), ("links", "2024-03-01"): (1, 1), ("links", "2024-03-02"): (1, 1)}
+    for kind, table in whole.items():
+        assert bag(J.read_typed_table(spark, f"{tmp_out}/tables", kind).collect()) == bag(table.collect())
+    assert report() == {k: (n, 0) for k, (n, _) in first.items()}
+    # The stream goes on after the repair and stores nothing twice.
+    J.stream_load_tables(spark, source, f"{tmp_out}/tables", f"{tmp_out}/cp4")
+    assert J.read_typed_table(spark, f"{tmp_out}/tables", "ratings").count() == whole["ratings"].count()
+
+
+def test_streams_without_messages(spark, tmp_path_factory, tmp_out):
+    none = write_files(spark, str(tmp_path_factory.mktemp("in")), [])
+    assert {k: t.count() for k, t in J.stream_load_tables(spark, none, f"{tmp_out}/t", f"{tmp_out}/c1").items()} == dict.fromkeys(["ratings", "tags", "movies", "links"], 0)
+    assert J.stream_window_stats(spark, none, f"{tmp_out}/w", f"{tmp_out}/c2").count() == 0
+    assert J.stream_route(spark, none, "tags", f"{tmp_out}/r", f"{tmp_out}/c3").count() == 0
+    assert J.stream_quarantine(spark, none, f"{tmp_out}/q", f"{tmp_out}/c4").count() == 0
+    assert J.stream_raw_archive(spark, none, f"{tmp_out}/a", f"{tmp_out}/c5").count() == 0
+    assert [r.n_rows for r in J.activity_stream_run(spark, none, f"{tmp_out}/all").collect()] == [0] * 6

@@ -8,17 +8,18 @@ off, and every sink is exactly-once:
 * ``foreachBatch`` sinks write each micro-batch to its own ``batch_id=<n>``
   folder with overwrite, so a replayed batch replaces what it wrote before.
 
-Redelivered copies of a message repeat the whole row, arrival time included.
-Typed tables keep one row per ``event_id``: each micro-batch leaves out events
-that earlier batches have written, however late a copy comes. The runs here use ``availableNow``
-triggers: process what the source holds, then stop.
+Typed tables keep one row per ``event_id`` (see :mod:`tidemill.streaming.typed_tables`).
+The runs here use ``availableNow`` triggers: process what the source holds, then stop.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemill.operators.relational import stack
 from tidemill.sources.files import CSV_WRITE_OPTIONS, read_csv
@@ -32,10 +33,15 @@ from tidemill.streaming.messages import (
     quarantine_reason,
     utc_day,
 )
+from tidemill.streaming.typed_tables import create_typed_table, new_events, read_typed_rows, typed_schema, write_batch
 
 WINDOW_SIZE = "1 day"
 WINDOW_DELAY = "1 hour"
 
+# Declared, as a table without files yet has no columns to infer.
+QUARANTINE_SCHEMA = "event_id long, ts timestamp, kind string, payload string, reason string"
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, movieId long, n_ratings long, mean_rating double, batch_id int"
+
 
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -62,10 +68,6 @@ def _batch_sink(df: DataFrame, checkpoint: str, write_batch, output_mode: str =
     )
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 # --- Ingest, routes, quarantine -----------------------------------------------------------------
 
 
@@ -78,13 +80,13 @@ def stream_ingest(spark: SparkSession, source: MessageSource, out_dir: str, chec
 def stream_route(spark: SparkSession, source: MessageSource, kind: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Typed rows of the valid ``kind`` messages, one per message row; returns the written table."""
     _run(_file_sink(decode_route(source.read(spark), kind), out_dir, checkpoint))
-    return spark.read.parquet(out_dir)
+    return spark.read.schema(StructType(typed_schema(kind).fields[:-2])).parquet(out_dir)
 
 
 def stream_quarantine(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str) -> DataFrame:
     """Messages no route accepts, with the reason; returns the written table."""
     _run(_file_sink(quarantine(source.read(spark)), out_dir, checkpoint))
-    return spark.read.parquet(out_dir)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out_dir)
 
 
 # --- Raw archive ------------------------------------------------------------------------------
@@ -99,9 +101,13 @@ def archive_query(spark: SparkSession, source: MessageSource, out_dir: str, chec
     return _file_sink(rows, out_dir, checkpoint, fmt="csv", partition_by=("folder", "day"), options=CSV_WRITE_OPTIONS)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The raw archive read back: the five message columns and day."""
+def read_archive(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """The raw archive read back: the five message columns and day. Only the folder of ``kind`` is read if given."""
     rows = read_csv(spark, path, MESSAGE_SCHEMA)
+    if "day" not in rows.columns:  # an archive without files has no folders to take it from
+        rows = rows.withColumns({"folder": F.col("kind"), "day": utc_day("ts")})
+    if kind is not None:
+        rows = rows.where(F.col("folder").cast("string") == kind)
     return rows.select(
         "event_id", "ts", "published_at", "kind", "payload", F.col("day").cast("date").alias("day")
     )
@@ -119,26 +125,29 @@ def stream_raw_archive(spark: SparkSession, source: MessageSource, out_dir: str,
 def typed_tables_query(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Start the load of the four typed tables (ratings, tags, movies, links), once per event_id however late it comes.
 
-    Each micro-batch is written to ``<out_dir>/<kind>/batch_id=<n>``, without the
-    events that earlier batches hold.
+    Each micro-batch looks for known events only among the days that it holds.
     """
+    for kind in ROUTES:
+        create_typed_table(spark, f"{out_dir}/{kind}", kind)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for kind in ROUTES:
-            rows = decode_route(batch, kind).dropDuplicates(["event_id"])
-            if batch_id:
-                stored = _read_batches(batch.sparkSession, f"{out_dir}/{kind}").where(F.col("batch_id") < batch_id)
-                rows = rows.join(stored.select("event_id"), "event_id", "left_anti")
-            rows.write.mode("overwrite").parquet(f"{out_dir}/{kind}/batch_id={batch_id}")
+        days = [r.day for r in batch.select(utc_day("ts").alias("day")).distinct().collect() if r.day]
+
+        def load_kind(kind: str) -> None:
+            path = f"{out_dir}/{kind}"
+            write_batch(new_events(decode_route(batch, kind), path, kind, days, batch_id), path, batch_id)
+
+        with ThreadPoolExecutor(len(ROUTES)) as pool:  # small batches leave most of a cluster idle one by one
+            list(pool.map(load_kind, ROUTES))
         batch.unpersist()
 
-    return _batch_sink(source.read(spark), checkpoint, write_batch)
+    return _batch_sink(source.read(spark), checkpoint, load)
 
 
 def read_typed_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """One typed table written by :func:`typed_tables_query`, without its batch column."""
-    return _read_batches(spark, f"{out_dir}/{kind}").drop("batch_id")
+    """One typed table written by :func:`typed_tables_query`, without the columns that its folders hold."""
+    return read_typed_rows(spark, f"{out_dir}/{kind}", kind).drop("day", "batch_id")
 
 
 def stream_load_tables(spark: SparkSession, source: MessageSource, out_dir: str, checkpoint: str) -> dict[str, DataFrame]:
@@ -175,7 +184,7 @@ def window_stats_query(spark: SparkSession, source: MessageSource, out_dir: str,
 
 def read_window_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest version of every (window, movie) row written by :func:`window_stats_query`."""
-    rows = _read_batches(spark, out_dir)
+    rows = spark.read.schema(WINDOW_SCHEMA).parquet(out_dir)
     latest = rows.groupBy("window_start", "movieId").agg(
         F.max_by(F.struct("window_end", "n_ratings", "mean_rating"), F.col("batch_id")).alias("r")
     )
@@ -207,7 +216,7 @@ def activity_stream_run(spark: SparkSession, source: MessageSource, out_dir: str
         _run(q)
     counts = [
         read_archive(spark, f"{out_dir}/raw_archive").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("raw_archive").alias("sink"), "n_rows"),
-        spark.read.parquet(f"{out_dir}/quarantine").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("quarantine").alias("sink"), "n_rows"),
+        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("quarantine").alias("sink"), "n_rows"),
     ]
     for kind in ROUTES:
         counts.append(

@@ -29,7 +29,7 @@ MESSAGE_SCHEMA = StructType(
 MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
 
 INTEGER, NUMBER, TEXT = "integer", "number", "text"
-_SPARK_TYPE = {INTEGER: "bigint", NUMBER: "double", TEXT: "string"}
+SPARK_TYPE = {INTEGER: "long", NUMBER: "double", TEXT: "string"}
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Fields of each record kind: (name, JSON type, required).
@@ -110,7 +110,7 @@ def decode_route(messages: DataFrame, kind: str) -> DataFrame:
     doc = payload_object()
     parsed = messages.withColumn("__doc", doc)
     fields = [
-        F.try_variant_get(F.col("__doc"), f"$.{name}", _SPARK_TYPE[t]).alias(name) for name, t, _ in ROUTES[kind]
+        F.try_variant_get(F.col("__doc"), f"$.{name}", SPARK_TYPE[t]).alias(name) for name, t, _ in ROUTES[kind]
     ]
     return parsed.filter(route_valid(kind, F.col("__doc"))).select("event_id", "ts", *fields)
 
