@@ -277,3 +277,41 @@ def test_shop_summary(spark):
     )
     got = {r["shop_name"]: tuple(r)[1:] for r in L.listing_shop_summary(pages_df(spark, [html])).collect()}
     assert got == {"Toko A": ("Jakarta", 3, 2, 4.5, 90), "toko a": ("Jakarta", 1, 1, None, 1299000)}
+
+
+def offer_changes_by_hand(offers: dict, starts: dict) -> set:
+    """``offers`` by crawl: offer -> price."""
+    order, out = sorted(starts, key=lambda c: (starts[c], c)), set()
+    for before, now in zip(order, order[1:]):
+        old, new = offers.get(before, {}), offers.get(now, {})
+        for offer in old.keys() | new.keys():
+            a, b = old.get(offer), new.get(offer)
+            kind = "new" if offer not in old else "gone" if offer not in new else "price" if None not in (a, b) and a != b else None
+            if kind:
+                out.add((now, *offer, kind, a, b))
+    return out
+
+
+def test_offer_changes_between_crawls(spark):
+    """Offers made up for the test, with NULLs, a crawl that found nothing and two that began together."""
+    starts = {5: 10, 2: 20, 9: 20, 7: 30, 1: 40}
+    a, b, c = ("Tablet", "A", "shop", None), ("Tablet", None, "shop", "X"), ("Tablet", "A", "shop", "null")
+    offers = {5: {a: 100, b: None}, 2: {a: 90, b: 5, c: 7}, 9: {c: 7, b: 6}, 1: {a: 90, b: None}}
+    rows = [(crawl, *offer, price) for crawl, found in offers.items() for offer, price in found.items()]
+    schema = "crawl_id bigint, category_name string, product_name string, shop_name string, shop_loc string, price bigint"
+    crawls = spark.createDataFrame([(k, t) for k, t in starts.items()] * 2, "crawl_id bigint, crawled_at bigint")
+    got = L.offer_changes(spark.createDataFrame(rows, schema), crawls).collect()
+    assert {tuple(r) for r in got} == offer_changes_by_hand(offers, starts) and len(got) == 8
+    assert L.offer_changes(spark.createDataFrame([], schema), crawls.limit(0)).count() == 0
+
+
+def test_crawl_changes_of_the_stored_pages(spark, sf0001):
+    pages = L.read_search_pages(spark, sf0001)
+    starts = {r.crawl_id: r.t for r in pages.groupBy("crawl_id").agg(F.min("crawled_at").alias("t")).collect()}
+    offers = {}
+    cards = L.page_cards(pages, keep=("page_id", "crawl_id", "category"), kept_only=True)
+    for r in cards.select("crawl_id", L.category_label("category").alias("c"), "name", "shop_name", "shop_loc", L.price_rupiah("shown_price").alias("p")).collect():
+        found, offer = offers.setdefault(r.crawl_id, {}), tuple(r[1:5])
+        found[offer] = min((x for x in (found.get(offer), r.p) if x is not None), default=None)
+    got = L.listing_crawl_changes(pages).collect()
+    assert {tuple(r) for r in got} == offer_changes_by_hand(offers, starts)

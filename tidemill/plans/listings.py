@@ -42,7 +42,7 @@ from tidemill.functions.prices import (
     sold_is_more,
     sold_text,
 )
-from tidemill.operators.relational import top_k_per_group
+from tidemill.operators.relational import row_index, top_k_per_group
 from tidemill.session import checkpoint_root, table_path
 from tidemill.sources.files import csv_export, json_export, read_csv, read_json
 
@@ -309,6 +309,41 @@ def listing_repeated_products(pages: DataFrame) -> DataFrame:
     )
 
 
+OFFER = ["category_name", "product_name", "shop_name", "shop_loc"]
+
+
+def crawl_offers(pages: DataFrame) -> DataFrame:
+    """Per crawl, each distinct offer (``OFFER``) with the lowest price shown for it."""
+    cards = page_cards(pages, keep=("page_id", "crawl_id", "category"), kept_only=True)
+    priced = cards.select("crawl_id", category_label("category").alias("category_name"), F.col("name").alias("product_name"), "shop_name", "shop_loc",
+                          price_rupiah("shown_price").alias("price"))
+    return priced.groupBy("crawl_id", *OFFER).agg(F.min("price").alias("price"))
+
+
+def offer_changes(offers: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Offers that are ``new``, ``gone`` or changed in ``price`` since the crawl before, for every crawl but the first.
+
+    ``crawls`` has all crawls (``crawl_id``, ``crawled_at``), so one that found
+    nothing ends the offers before it. Each offer takes part in two comparisons, its own crawl's and the
+    next one's, and a grouped sum of both sides finds the changes: no join, and NULLs are equal.
+    """
+    starts = crawls.groupBy("crawl_id").agg(F.min("crawled_at").alias("start"))
+    order = row_index(starts, [F.col("start"), F.col("crawl_id")], index_col="at", size_col="n").select("crawl_id", "at", "n")
+    side = lambda at, later: F.struct(at.alias("at"), F.lit(later).alias("later"))
+    sides = offers.join(order, "crawl_id").select(*OFFER, "price", "n", F.explode(F.array(side(F.col("at"), True), side(F.col("at") + 1, False))).alias("s"))
+    compared = sides.where("s.at > 0 AND s.at < n").groupBy(F.col("s.at").alias("at"), *OFFER).agg(
+        F.max(F.when(~F.col("s.later"), F.col("price"))).alias("old_price"), F.max(F.when(F.col("s.later"), F.col("price"))).alias("new_price"),
+        F.bool_or(~F.col("s.later")).alias("before"), F.bool_or("s.later").alias("now"))
+    change = F.when(~F.col("before"), "new").when(~F.col("now"), "gone").when(F.col("old_price") != F.col("new_price"), "price")
+    changes = compared.withColumn("change", change).where("change IS NOT NULL")
+    return changes.join(order, "at").select("crawl_id", *OFFER, "change", "old_price", "new_price")
+
+
+def listing_crawl_changes(pages: DataFrame) -> DataFrame:
+    """What changed on offer from each crawl to the next."""
+    return offer_changes(crawl_offers(pages), pages.select("crawl_id", "crawled_at"))
+
+
 # --- Exports ----------------------------------------------------------------------------------
 
 
@@ -437,6 +472,11 @@ def listing_repeated_products_job(spark: SparkSession, source_dir: str) -> DataF
     return listing_repeated_products(read_search_pages(spark, source_dir))
 
 
+def listing_crawl_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes between the crawls of the stored pages."""
+    return listing_crawl_changes(read_search_pages(spark, source_dir))
+
+
 def listing_export_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """CSV export of the stored pages' listings into a fresh folder, read back."""
     from tidemill.session import scratch_path
