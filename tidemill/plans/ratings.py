@@ -79,8 +79,7 @@ def epoch_to_timestamp(c: Column | str) -> Column:
 def release_year(title: Column | str) -> Column:
     """The year of a ``(dddd)`` that ends the title (trailing space ignored), else NULL."""
     title = F.col(title) if isinstance(title, str) else title
-    trimmed = F.regexp_replace(title, r"\s+$", "")
-    return F.regexp_extract(trimmed, r"\(([0-9]{4})\)$", 1).try_cast("int")
+    return F.regexp_extract(strip_space(title), r"\(([0-9]{4})\)$", 1).try_cast("int")
 
 
 def genre_list(genres: Column | str) -> Column:
@@ -147,9 +146,10 @@ def rating_tables_audit(ratings: DataFrame, tags: DataFrame, movies: DataFrame,
     pairs = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
     # One row per pair already, so distinct movies per user need no second pass over the ratings.
     users = pairs.groupBy("userId").agg(F.count("movieId").alias("m"))
-    # Distinct before the anti join: each map task sends one row per movie, so a
+    # Counted before the joins: each map task sends one row per movie, so a
     # movie holding a large share of all ratings does not land whole in one task.
-    used = ratings.select("movieId").unionByName(tags.select("movieId")).distinct()
+    rated, tagged = (rows.groupBy("movieId").agg(F.count(F.lit(1)).alias("n")) for rows in (ratings, tags))
+    used = rated.select("movieId").unionByName(tagged.select("movieId"))
     attrs = movie_attributes(movies)
     known = F.array(*[F.lit(g) for g in (*KNOWN_GENRES, NO_GENRES)])
     unknown_genre = (F.size(F.array_except(F.col("genre_list"), known)) > 0) | (
@@ -157,8 +157,8 @@ def rating_tables_audit(ratings: DataFrame, tags: DataFrame, movies: DataFrame,
     )
     parts = [
         _rule("rating_off_scale", ratings, F.count_if(F.col("rating").isNull() | ~on_scale)),
-        _rule("rating_unknown_movie", ratings.join(catalog, "movieId", "left_anti"), F.count(F.lit(1))),
-        _rule("tag_unknown_movie", tags.join(catalog, "movieId", "left_anti"), F.count(F.lit(1))),
+        _rule("rating_unknown_movie", rated.join(catalog, "movieId", "left_anti"), F.coalesce(F.sum("n"), F.lit(0))),
+        _rule("tag_unknown_movie", tagged.join(catalog, "movieId", "left_anti"), F.coalesce(F.sum("n"), F.lit(0))),
         _rule("duplicate_rating", pairs, F.coalesce(F.sum(F.col("n") - 1), F.lit(0))),
         _rule("user_under_20", users, F.count_if(F.col("m") < 20)),
         _rule("movie_unused", catalog.join(used, "movieId", "left_anti"), F.count(F.lit(1))),
@@ -236,7 +236,7 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     latest = latest_ratings(ratings).select("userId", "movieId", "rating")
     movie_genres = movie_attributes(movies).select("movieId", F.explode(F.array_distinct("genre_list")).alias("genre"))
-    return latest.join(movie_genres, "movieId").groupBy("userId", "genre").agg(
+    return join_uneven(latest, movie_genres, "movieId", deal_by=["userId"]).groupBy("userId", "genre").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
 
