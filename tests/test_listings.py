@@ -8,6 +8,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -315,3 +316,23 @@ def test_crawl_changes_of_the_stored_pages(spark, sf0001):
         found[offer] = min((x for x in (found.get(offer), r.p) if x is not None), default=None)
     got = L.listing_crawl_changes(pages).collect()
     assert {tuple(r) for r in got} == offer_changes_by_hand(offers, starts)
+
+
+def test_pages_read_the_same_with_and_without_the_standard_parser(spark, sf0001, monkeypatch):
+    """Pieces of stored pages, some damaged on purpose: the quick reader must agree with the standard library's parser or leave them to it."""
+    pages = [r.html for r in L.read_search_pages(spark, sf0001).select("html").limit(8).collect() if len(r.html) > 9000]
+    draw = random.Random(4)
+    odd = ["<", ">", "</div>", "<div>", "<script>", "</script>", "<!--", "-->", "&lt", '"', "'", "<br/>", "<span/>", "<title>", "<b class='x'>", "<p class=a>", "--!>",
+           '<DIV CLASS="css-54k5sq">']
+    pieces = list(pages)
+    for _ in range(500):
+        page = draw.choice(pages)
+        start = draw.randrange(len(page) - 3000)
+        piece = page[start : start + 3000]
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randrange(len(piece))
+            piece = piece[:at] + draw.choice(odd) + piece[at + draw.choice([0, 1, 5]) :]
+        pieces.append(piece)
+    quick = [extract_cards(p) for p in pieces]
+    monkeypatch.setattr("tidemill.functions.html_cards._CardParser.read_plain", lambda *_: False)
+    assert quick == [extract_cards(p) for p in pieces] and sum(map(len, quick)) > 100

@@ -1,8 +1,9 @@
 """Read product cards out of a rendered search-result page.
 
-This is the only per-row Python in the listing job: one pass of the standard
-library's event parser per page, emitting the raw text of each card's fields.
-All cleaning happens afterwards in Spark expressions.
+This is the only per-row Python in the listing job: one pass over each page,
+emitting the raw text of each card's fields. All cleaning happens afterwards in
+Spark expressions. Plain markup, such as browsers write it out, is cut into tags by
+one pattern. A page with anything else in it goes through the standard library's parser.
 
 Matching rules:
 
@@ -16,6 +17,8 @@ Matching rules:
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Selectors of the stored result pages: (tag, class text). The card selector is
@@ -40,6 +43,14 @@ VOID_ELEMENTS = frozenset(
 )
 
 
+# A tag in plain markup: an end tag's name, or a start tag's name, attributes in double quotes and closing slash.
+_TAG = re.compile(r'<(?:/([a-zA-Z][a-zA-Z0-9]*)\s*|([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z][-a-zA-Z0-9:]*(?:="[^"]*")?)*)\s*(/?))>')
+_ATTRIBUTE = re.compile(r'\s([a-zA-Z][-a-zA-Z0-9:]*)(?:="([^"]*)")?')
+_DOCTYPE = re.compile(r"<!doctype html>", re.IGNORECASE)
+# Elements whose content is text whatever it looks like; the first two are read here.
+_RAW = frozenset("script style title textarea iframe noembed noframes noscript xmp plaintext svg math".split())
+
+
 class _Card:
     """One card while the parser is inside it: its fields, and the texts being gathered."""
 
@@ -53,6 +64,7 @@ class _CardParser(HTMLParser):
     def __init__(self, selectors: dict):
         super().__init__(convert_charrefs=True)
         self.sel = selectors
+        self.fields = {pair for name, pair in selectors.items() if name != "card"}
         self.cards: list[_Card] = []  # in the order of their start tags
         self.open: list[_Card] = []  # innermost last
         self.stack: list[tuple[str, str | None, _Card | None]] = []  # tag, what it is to which card
@@ -75,8 +87,11 @@ class _CardParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in VOID_ELEMENTS:
             return
-        cls = next((value or "" for key, value in attrs if key == "class"), None)
-        role = self._role(tag, cls)
+        self._start(tag, next((value or "" for key, value in attrs if key == "class"), None))
+
+    def _start(self, tag: str, cls: str | None):
+        telling = cls and ((tag, cls) in self.fields or self.sel["card"][1] in cls)
+        role = self._role(tag, cls) if telling else None
         if role == "card":
             self.open.append(_Card())
             self.cards.append(self.open[-1])
@@ -116,6 +131,52 @@ class _CardParser(HTMLParser):
             for text in card.texts.values():
                 text.append(data)
 
+    def read_plain(self, html: str) -> bool:
+        """Read a page of plain markup. False, with the page read in part, where something else turns up."""
+        at = 0
+        while True:
+            tag_at = html.find("<", at)
+            if self.open and tag_at != at:
+                self.handle_data(unescape(html[at : tag_at if tag_at >= 0 else None]))
+            if tag_at < 0:
+                return True
+            found = _TAG.match(html, tag_at)
+            if not found:
+                if html.startswith("<!--", tag_at):
+                    end = html.find("-->", tag_at + 4)
+                    if end < 0 or html[tag_at + 4] in ">-" or "--!>" in html[tag_at:end]:
+                        return False
+                    at = end + 3
+                    continue
+                found = _DOCTYPE.match(html, tag_at)
+                if not found:
+                    return False
+                at = found.end()
+                continue
+            at = found.end()
+            end_tag, tag, attributes, closed = found.groups()
+            if end_tag:
+                self.handle_endtag(end_tag.lower())
+                continue
+            tag = tag.lower()
+            if tag in VOID_ELEMENTS:
+                continue
+            cls = None
+            if "class" in attributes.lower():
+                cls = next((unescape(value) for key, value in _ATTRIBUTE.findall(attributes) if key.lower() == "class"), None)
+            self._start(tag, cls)
+            if closed:
+                self._close(*self.stack.pop()[1:])
+            if tag in _RAW:
+                end = html.find("</", at)
+                if tag in ("script", "style"):
+                    end = html.find(f"</{tag}>", at)
+                    if self.open or closed or end < 0 or f"</{tag}" in html[at:end].lower():
+                        return False
+                    at = end
+                elif tag != "title" or closed or end != html.find("<", at) or not html.startswith("</title>", end):
+                    return False
+
     def finish(self) -> list[dict]:
         self.close()
         while self.stack:
@@ -132,5 +193,7 @@ def extract_cards(html: str | None, selectors: dict | None = None) -> list[dict]
     if not html:
         return []
     parser = _CardParser(selectors or DEFAULT_SELECTORS)
-    parser.feed(html)
+    if not parser.read_plain(html):
+        parser = _CardParser(selectors or DEFAULT_SELECTORS)
+        parser.feed(html)
     return parser.finish()
