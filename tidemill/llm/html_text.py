@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -21,17 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.texts import slices
+from tidemill.operators.relational import join_uneven
 from tidemill.session import table_path
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.S | re.I)
 NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 #: Elements that begin a container on a page's path.
 CONTAINERS = {"html", "body", "div", "article", "main", "section", "table", "tbody", "tr", "td", "th", "center", "figure", "details"}
 #: Elements that are never part of the main text.
-LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
+LEFT_OUT = {"nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "head"}
 #: Elements without an end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stay within a line of text.
@@ -39,19 +41,37 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Words in a class, id or role that mark menus, notices, adverts, sidebars, reader comments and the like.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|newsletter|subscri\w+|paywall|sidebar|side|menu|nav\w*"
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|newsletter|subscri\w+|paywall|sidebar|side|menu|nav\w*"
     r"|breadcrumbs?|footer|header|masthead|comments?|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommend\w*|popup|modal|overlay|widget"
-    r"|search|login|signup|pagination|pager|toolbar|complementary|contentinfo|hidden)(?:$|[\s_-])", re.I)
+    r"|search|login|signup|pagination|pager|toolbar|complementary|contentinfo|hidden")
+#: Words that stand beside these in a name without changing what it means: "site-header", but not "social-policy".
+BESIDE = set(
+    "site main top bottom left right center box wrap wrapper container bar list section inner outer block area link links button buttons btn icon icons post posts "
+    "article articles story stories news content item items panel row col column slot unit form field text title label group primary secondary global page sub "
+    "mobile desktop sticky fixed floating inline js css has is with no the and for user users reader readers media more us all new entry body region module "
+    "component tags tag card cards feed zone space holder frame home blog small large big full first last".split())
 #: Those of reader comments, which may be longer than the text they are about.
 READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|respond)(?:$|[\s_-])", re.I)
 
 
+@lru_cache(maxsize=10_000)
+def speaks_of_aside(value: str) -> bool:
+    """Whether one of the names in a class, id or role is made of such words alone."""
+    for name in value.lower().split():
+        words = [w for w in re.split(r"[\d_-]+", name) if len(w) > 1]
+        marks = [bool(ASIDE.fullmatch(w)) for w in words]
+        if any(marks) and all(mark or w in BESIDE for mark, w in zip(marks, words)):
+            return True
+    return False
+
+
 @dataclass
 class Named:
-    """An element whose class, id or role speaks of a menu, sidebar or the like, and what it holds."""
+    """A form, or an element whose class, id or role speaks of a menu, sidebar or the like, and what it holds."""
 
     outer: int  # the place in the page's list of the next such element around it; -1 if there is none
     readers: bool
+    prose: bool | None  # whether it can be the text by its size alone: a form once it holds a paragraph, a search or login form (None) never
     main: bool = False
     lead: bool = False  # the page's first article element or first main heading
     size: int = 0  # characters outside links
@@ -64,7 +84,7 @@ def _attributes(text: str) -> tuple[str, bool, str]:
     for name, *values in NAMED.findall(text):
         value, name = next(filter(None, values), ""), name.lower()
         hidden = hidden or name == "hidden" or (name == "aria-hidden" and value.lower() == "true")
-        if name in ("class", "id", "role") and ASIDE.search(value):
+        if name in ("class", "id", "role") and speaks_of_aside(value):
             names += f" {value}"
         if name == "class":
             label = "." + ".".join(re.sub(r"\d+", "0", value.replace(">", "")).split())
@@ -84,10 +104,11 @@ def _without_asides(blocks: list[tuple[str, str, int, int]], named: list[Named])
             named[k].size += len(text) - linked
     total -= sum(x.size for x in named if x.readers and not (x.main or x.lead))
     for x in reversed(named):  # inner elements come after those around them
-        x.kept = x.main or (x.lead and 2 * x.size >= total) or (not x.readers and x.size > 0 and x.size >= 0.8 * total)
+        x.kept = x.main or (x.lead and 2 * x.size >= total) or (x.prose and not x.readers and x.size > 0 and x.size >= 0.8 * total)
         if x.outer >= 0:
             outer = named[x.outer]
             outer.main |= x.main
+            outer.prose = bool(x.prose) if outer.prose is False else outer.prose
             outer.lead |= x.lead and x.kept
             outer.size += 0 if x.readers and not x.kept else x.size
     for x in named:
@@ -147,13 +168,15 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
             off = hidden or (names and tag in INLINE)
             aside, linked = aside or tag in LEFT_OUT or bool(off and tag not in ("html", "body")), linked or tag == "a"
             if not aside and tag not in ("html", "body"):
-                if names:
-                    named.append(Named(inner, bool(READERS.search(names))))
+                if names or tag == "form":
+                    named.append(Named(inner, bool(READERS.search(names)), tag != "form" or (None if names else False)))
                     inner = len(named) - 1
                 lead = tag in ("article", "h1") and tag not in led and not READERS.search(names)
                 if lead:
                     led.add(tag)
                 if inner >= 0:
+                    if tag == "p" and named[inner].prose is False:
+                        named[inner].prose = True
                     named[inner].main |= tag == "main"
                     named[inner].lead |= lead
             stack.append((tag, path, aside, linked, inner))
@@ -216,7 +239,7 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     inside = lambda path, top: (path == top) | path.startswith(F.concat(top, F.lit(">")))
     path = F.when(F.exists("paths", lambda p: inside(p, F.col("won"))), F.col("won")).otherwise(F.col("own"))
     blocks = F.filter(F.arrays_zip("paths", "texts"), lambda b: inside(b["paths"], F.col("path")))
-    joined = read_pages.join(won, "host", "left").withColumn("path", path)
+    joined = join_uneven(read_pages, won, "host", ["id"], "left").withColumn("path", path)
     return joined.select(F.col("id").alias(id_column), F.col("url").alias(url_column), F.array_join(blocks["texts"], " ").alias("text"))
 
 

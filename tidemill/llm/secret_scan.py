@@ -64,9 +64,9 @@ def find_base(text: Column) -> Column:
 
 def _pairs(string: Column) -> Column:
     """The string's neighbouring characters, each pair as one index into a model's table."""
-    code = lambda at: F.position(F.substr(string, at, F.lit(1)), F.lit(ALPHABET))
-    places = F.when(F.length(string) > 1, F.sequence(F.lit(1), F.length(string) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: code(i) * (len(ALPHABET) + 1) + code(i + 1))
+    places = F.transform(F.split(string, ""), lambda c: F.position(c, F.lit(ALPHABET)))
+    n = F.greatest(F.length(string) - 1, F.lit(0))
+    return F.zip_with(F.slice(places, 1, n), F.slice(places, 2, n), lambda a, b: a * (len(ALPHABET) + 1) + b)
 
 
 def train(random: DataFrame, ordinary: DataFrame) -> list[float]:
