@@ -1,14 +1,17 @@
-"""Scores texts with a maximum-entropy language model.
+"""Scores texts with a hashed maximum-entropy language model.
 
 The next word is predicted in two factors: its class, by a softmax over
 features of the words before it (the last word, the one before that, and
-both), and the word within its class by its share of the class. Classes gather
-words that follow the same frequent words. Every feature of the corpus has its
-own weights, one for each class seen with it. They come from one step of
-iterative scaling, which needs only how often feature and class meet, so the
-counts of all partitions simply add up. These counts and those of the words
-stay in stored tables and are joined to the texts that ask for them, so both
-may grow with the corpus.
+both), and the word within its class by its share of the class. Frequent words
+are in one class when they follow the same words; all others get a class from
+their hash.
+
+Features are hashed into a table with at least one row for every token of the
+corpus, and a row has a weight for each class seen with it. All partitions count
+how often row and class meet. These sums are the observed part of the
+likelihood's gradient, so each block of the table then takes its gradient steps
+on its own. Weights and word counts stay in stored tables and are joined to
+the texts that ask for them, so both grow with the corpus.
 """
 
 from __future__ import annotations
@@ -25,11 +28,14 @@ from tidemill.llm.embeddings import spherical_kmeans, unit
 from tidemill.llm.texts import WordHashes, mixed, slices, text_bytes
 from tidemill.session import scratch_path, table_path
 
-CLASSES = 32  # the first for the text's end, the second for rare words
+CLASSES = 32  # the first for the text's end, the next ones for words outside the shared table
+HASHED = 4  # classes of such words, by hash; a power of two
 COMMON = 1 << 15  # words in the shared table
 SIGNS = 32  # frequent words that tell classes apart
-BITS = 42  # of a feature's hash
-DOUBT = 5.0  # by how many expected meetings with each class a feature's counts are smoothed
+STEPS = 8  # gradient steps of each row
+DECAY = 0.4  # pull of the weights towards zero
+GRAIN = 0.25  # weights are stored as multiples of this, from -LEVELS / 2 on
+LEVELS = 64
 ASKED = 1 << 22  # bytes of text whose features are looked up together
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)  # stand for a text's two ends
 SLOTS = 1 << 18
@@ -57,18 +63,18 @@ def _slot(words: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """The shared table of common words (one to a slot; others count as rare), the classes' shares, and where the features are stored."""
+    """The shared table of common words (one to a slot), the classes' shares and sizes, and the stored table of features with 2**bits rows."""
 
     words: np.ndarray
     classes: np.ndarray
     counts: np.ndarray
     shares: np.ndarray
     features: str = ""
+    bits: int = 16
     blocks: int = 1
     total: int = 0
     types: int = 0
-    rare_total: int = 0
-    rare_types: int = 0
+    hashed_sizes: tuple[float, ...] = (1.0,) * HASHED
 
     def common(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slot = _slot(tokens)
@@ -76,16 +82,22 @@ class Model:
 
     def classes_of(self, tokens: np.ndarray) -> np.ndarray:
         slot, common = self.common(tokens)
-        return np.where(common, self.classes[slot], 1)
+        return np.where(common, self.classes[slot], 1 + (tokens % np.uint64(HASHED)).astype(np.int64))
 
 
-def features(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Hashes of each token's three features."""
+def features(tokens: np.ndarray, begins: np.ndarray, bits: int) -> np.ndarray:
+    """The rows of each token's three features."""
     last = np.concatenate([[START], tokens[:-1]])
     last[begins[:-1]] = START
     before = np.concatenate([[START], last[:-1]])
     before[begins[:-1]] = START
-    return np.stack([mixed(x) for x in (last + np.uint64(1), before + np.uint64(2), last * np.uint64(3) + before)]) >> np.uint64(64 - BITS)
+    return np.stack([mixed(x) for x in (last + np.uint64(1), before + np.uint64(2), last * np.uint64(3) + before)]) >> np.uint64(64 - bits)
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys without repeats; a plain sort is much faster here than numpy's hash table."""
+    keys = np.sort(keys, axis=None)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -104,51 +116,77 @@ def _gaps(keys: np.ndarray) -> np.ndarray:
     return np.diff(keys, prepend=np.uint64(0))
 
 
-def _edges(keys: np.ndarray, blocks: int, shift: int = 0) -> np.ndarray:
-    """Where each block's part begins in sorted keys, and the end; blocks are equal ranges of feature hashes."""
-    return np.searchsorted(keys, np.array([-(-(b << BITS) // blocks) << shift for b in range(blocks + 1)], np.uint64))
+def _edges(keys: np.ndarray, model: Model, shift: int = 0) -> np.ndarray:
+    """Where each block's part begins in sorted keys, and the end; blocks are equal ranges of rows."""
+    return np.searchsorted(keys, np.array([-(-(b << model.bits) // model.blocks) << shift for b in range(model.blocks + 1)], np.uint64))
+
+
+def _by_block(edges: np.ndarray) -> list[tuple[int, slice]]:
+    return [(b, slice(i, j)) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
 
 
-def count_features(docs: DataFrame, model: Model) -> DataFrame:
-    """How often each feature meets each class: a row for every block, with sorted keys (feature, then class in five bits) and counts."""
+def gradient_steps(rows: np.ndarray, n: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Weights for sorted table rows and the classes' counts ``n`` there, from the classes' overall ``shares`` on.
+
+    Each step adds the observed minus the expected count, less the decay, over
+    the curvature; no weight moves by more than one at a time.
+    """
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(rows))))
+    seen, weight = np.add.reduceat(n, first)[row], np.zeros(len(n), np.float32)
+    unseen = 1 - np.add.reduceat(shares, first)
+    for _ in range(STEPS):
+        odds = shares * np.exp(weight)
+        odds /= (unseen + np.add.reduceat(odds, first))[row]
+        weight += np.clip((n - seen * odds - DECAY * weight) / (seen * odds * (1 - odds) + DECAY), -1, 1)
+    return weight
+
+
+def train_features(docs: DataFrame, model: Model) -> DataFrame:
+    """The trained table: a row for every block, with sorted keys (table row, then class in five bits) and weights."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, size=ASKED):
+        for part in slices(batches, size=2 * ASKED):
             tokens, begins = tokens_in(part)
-            keys = features(tokens, begins) << np.uint64(5) | model.classes_of(tokens).astype(np.uint64)
-            keys, n = np.unique(keys, return_counts=True)
-            edges = _edges(keys, model.blocks, 5)
-            some = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+            keys = np.sort(features(tokens, begins, model.bits) << np.uint64(5) | model.classes_of(tokens).astype(np.uint64), axis=None)
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, n = keys[first], np.diff(np.append(first, len(keys)))
+            some = _by_block(_edges(keys, model, 5))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([b for b, _ in some], pa.int32()),
                 "keys": pa.array([packed(_gaps(keys[at])) for _, at in some], pa.binary()), "counts": pa.array([packed(n[at]) for _, at in some], pa.binary())})
 
-    def add(found: pa.Table) -> pa.Table:
+    def fit(found: pa.Table) -> pa.Table:
         keys = np.concatenate([np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in found["keys"]])
         n = np.concatenate([unpacked(x.as_py()) for x in found["counts"]])
         order = np.argsort(keys, kind="stable")
         keys, n = keys[order], n[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        return pa.table({"block": found["block"][:1], "keys": pa.array([packed(_gaps(keys[first]))], pa.binary()),
-                         "counts": pa.array([packed(np.add.reduceat(n, first))], pa.binary())})
+        keys, n = keys[first], np.add.reduceat(n, first).astype(np.float32)
+        weights = gradient_steps(keys >> np.uint64(5), n, model.shares.astype(np.float32)[(keys & np.uint64(31)).astype(np.int64)])
+        levels = np.clip(np.rint(weights / GRAIN) + LEVELS // 2, 0, LEVELS - 1)
+        return pa.table({"block": found["block"][:1], "keys": pa.array([packed(_gaps(keys))], pa.binary()), "weights": pa.array([levels.astype(np.uint8).tobytes()], pa.binary())})
+
+    counted = docs.mapInArrow(run, "block int, keys binary, counts binary").repartition(_buckets(docs.sparkSession), "block")
+    return counted.groupBy("block").applyInArrow(fit, "block int, keys binary, weights binary")
+
 
-    kinds = "block int, keys binary, counts binary"
-    return docs.mapInArrow(run, kinds).groupBy("block").applyInArrow(add, kinds)
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def look_up(texts: DataFrame, model: Model) -> DataFrame:
-    """For the texts of every ``part``, what is stored of their features: places among the part's sorted features in a block, and counts."""
+    """For the texts of every ``part``, what is stored of their features: places among the part's sorted features in a block, and weights."""
     def ask(found: pa.Table) -> pa.Table:
-        keys = np.unique(features(*tokens_in(found)))
-        edges = _edges(keys, model.blocks)
-        some = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+        keys = distinct(features(*tokens_in(found), model.bits))
+        some = _by_block(_edges(keys, model))
         return pa.table({"block": pa.array([b for b, _ in some], pa.int32()), "part": pa.array([found["part"][0].as_py()] * len(some), pa.int64()),
                          "asked": pa.array([packed(_gaps(keys[at])) for _, at in some], pa.binary())})
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        keys, n = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        keys, weights = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
         if stored.num_rows:
-            keys, n = np.cumsum(unpacked(stored["keys"][0].as_py()), dtype=np.uint64), unpacked(stored["counts"][0].as_py())
-        places, counts = [], []
+            keys, weights = np.cumsum(unpacked(stored["keys"][0].as_py()), dtype=np.uint64), np.frombuffer(stored["weights"][0].as_py(), np.uint8)
+        places, found = [], []
         for x in asked["asked"]:
             want = np.cumsum(unpacked(x.as_py()), dtype=np.uint64) << np.uint64(5)
             start, end = np.searchsorted(keys, want), np.searchsorted(keys, want + np.uint64(32))
@@ -156,28 +194,35 @@ def look_up(texts: DataFrame, model: Model) -> DataFrame:
             at = np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
             place = np.repeat(np.arange(len(want), dtype=np.uint64), many) << np.uint64(5) | keys[at] & np.uint64(31)
             places.append(packed(_gaps(place)))
-            counts.append(packed(n[at]))
-        return pa.table({"part": asked["part"], "block": asked["block"], "places": pa.array(places, pa.binary()), "counts": pa.array(counts, pa.binary())})
+            found.append(pa.compress(weights[at].tobytes(), codec="zstd", asbytes=True) if len(at) else b"")
+        return pa.table({"part": asked["part"], "block": asked["block"], "places": pa.array(places, pa.binary()), "weights": pa.array(found, pa.binary())})
 
     asked = texts.groupBy("part").applyInArrow(ask, "block int, part long, asked binary")
-    stored = texts.sparkSession.read.schema("block int, keys binary, counts binary").parquet(model.features)
-    return asked.groupBy("block").cogroup(stored.groupBy("block")).applyInArrow(answer, "part long, block int, places binary, counts binary")
+    stored = texts.sparkSession.table(model.features)
+    return asked.groupBy("block").cogroup(stored.groupBy("block")).applyInArrow(answer, "part long, block int, places binary, weights binary")
 
 
 class ClassOdds:
     """The softmax over classes for the texts of one part, given what was looked up for them."""
 
     def __init__(self, hashes: np.ndarray, found: pa.Table, model: Model):
-        keys, rows = np.unique(hashes, return_inverse=True)
-        self.rows = rows.reshape(hashes.shape)
-        edges = _edges(keys, model.blocks)
-        answers = sorted(zip(found["block"].to_pylist(), found["places"], found["counts"]), key=lambda x: x[0])
-        places = [np.cumsum(unpacked(p.as_py()), dtype=np.uint64) + np.uint64(int(edges[b]) << 5) for b, p, _ in answers]
-        place = np.concatenate([np.zeros(0, np.uint64), *places])
-        n = np.concatenate([np.zeros(0, np.uint64), *(unpacked(c.as_py()) for _, _, c in answers)])
+        order = np.argsort(hashes, axis=None)
+        keys = hashes.ravel()[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        self.rows = np.empty(len(order), np.int64)
+        self.rows[order] = np.cumsum(new) - 1
+        self.rows, keys = self.rows.reshape(hashes.shape), keys[new]
+        edges = _edges(keys, model)
+        answers = sorted(zip(found["block"].to_pylist(), found["places"].to_pylist(), found["weights"].to_pylist()), key=lambda x: x[0])
+        places, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
+        for b, place, weights in answers:
+            places.append(np.cumsum(unpacked(place), dtype=np.uint64) + np.uint64(int(edges[b]) << 5))
+            if weights:
+                levels.append(np.frombuffer(pa.decompress(weights, decompressed_size=len(places[-1]), codec="zstd", asbytes=True), np.uint8))
+        place = np.concatenate(places)
         self.row, self.kind = (place >> np.uint64(5)).astype(np.int64), (place & np.uint64(31)).astype(np.int64)
-        # a third of the step, as three features share it; classes never seen with a feature keep a weight of zero
-        self.weight = (np.log1p(n / (DOUBT * model.shares[self.kind])) / 3).astype(np.float32)
+        # a third of each weight, as three features share the softmax; classes never seen with a feature keep a weight of zero
+        self.weight = ((np.concatenate(levels).astype(np.float32) - LEVELS // 2) * (GRAIN / 3)).astype(np.float32)
         self.start = np.searchsorted(self.row, np.arange(len(keys) + 1))
         self.prior = np.log(model.shares).astype(np.float32)
         # single words have few features with many classes, so their weights are spread out once
@@ -237,14 +282,19 @@ def train(docs: DataFrame, text_column: str = "text") -> tuple[Model, DataFrame]
     path = scratch_path(spark, "word-counts")
     count_words(docs).write.parquet(path)
     counts = spark.read.parquet(path)
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    sizes = np.zeros((HASHED, 2), np.int64)  # tokens and different words, by what a word's hash leaves
+    for r in counts.groupBy(F.col("word").bitwiseAND(HASHED - 1).alias("rest")).agg(F.sum("n").alias("n"), F.count("n").alias("types")).collect():
+        sizes[r.rest] = r.n, r.types
+    total, types = sizes.sum(axis=0).tolist()
 
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     words, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     model = Model(np.zeros(SLOTS, np.uint64), np.ones(SLOTS, np.int64), np.zeros(SLOTS), np.ones(CLASSES), total=total, types=types)
     slot, first = np.unique(_slot(words), return_index=True)  # where two words meet, the more frequent one stays
     model.words[slot], model.counts[slot] = words[first], n[first]
-    model.rare_total, model.rare_types = int(total - n[first].sum()), int(types - len(first))
+    rest = (words[first] % np.uint64(HASHED)).astype(np.int64)
+    sizes -= np.stack([np.bincount(rest, n[first], HASHED), np.bincount(rest, minlength=HASHED)], axis=1).astype(np.int64)
+    model.hashed_sizes = tuple((sizes.sum(axis=1) + 1.0).tolist())
     place = np.full(SLOTS, -1)
     place[slot] = first
 
@@ -266,16 +316,19 @@ def train(docs: DataFrame, text_column: str = "text") -> tuple[Model, DataFrame]
     if len(near):
         near = np.sqrt(near[first] / np.maximum(1, near.sum(axis=0)))
         near = unit(near + 1e-9)
-        centres = spherical_kmeans(near[np.argsort(first)], CLASSES - 2)
-        model.classes[slot] = 2 + np.argmax(near @ centres.T, axis=1)
+        centres = spherical_kmeans(near[np.argsort(first)], CLASSES - 1 - HASHED)
+        model.classes[slot] = 1 + HASHED + np.argmax(near @ centres.T, axis=1)
     model.classes[slot[words[first] == END]] = 0
     share = np.bincount(model.classes[slot], n[first], CLASSES)
-    share[1] += model.rare_total
+    share[1 : 1 + HASHED] += sizes[:, 0]
     model.shares = (share + 1) / (share.sum() + CLASSES)
 
     model.blocks = 1 + int((total / 10_000) ** 0.5)
-    model.features = scratch_path(spark, "features")
-    count_features(docs, model).write.parquet(model.features)
+    model.bits = max(model.bits, int(total).bit_length())
+    path = scratch_path(spark, "features")
+    model.features = path.rsplit("/", 1)[1].replace("-", "_")
+    trained = train_features(docs, model).write.bucketBy(_buckets(spark), "block")  # so that lookups need not shuffle it
+    trained.option("path", path).saveAsTable(model.features)
     return model, counts
 
 
@@ -295,7 +348,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
     def run(part: pa.Table, looked_up: pa.Table) -> pa.Table:
         tokens, begins = tokens_in(part)
         slot, common = model.common(tokens)
-        odds_of, classes = ClassOdds(features(tokens, begins), looked_up, model), np.where(common, model.classes[slot], 1)
+        odds_of, classes = ClassOdds(features(tokens, begins, model.bits), looked_up, model), model.classes_of(tokens)
         value = np.empty(len(tokens))
         for at in range(0, len(tokens), 1 << 15):
             to = slice(at, at + (1 << 15))
@@ -320,12 +373,13 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
         run, f"id {kind}, rare boolean, word long, n long, known long, base double, score double")
     joined = found.join(counts.select("word", F.col("n").alias("c"), F.lit(True).alias("rare")), ["word", "rare"], "left")
     c = F.coalesce("c", F.lit(0))
-    part = lambda column, size: F.when(F.col("rare"), F.col("n") * F.log10((c + 1) / F.lit(float(size)))).otherwise(F.col(column))
+    part = lambda column, size: F.when(F.col("rare"), F.col("n") * F.log10((c + 1) / size)).otherwise(F.col(column))
+    hashed_size = F.array(*map(F.lit, model.hashed_sizes))[F.col("word").bitwiseAND(HASHED - 1).cast("int")]
     return joined.groupBy("id").agg(
         F.sum("n").alias("n_tokens"),
         F.sum(F.when(c > 0, F.col("n")).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(part("base", model.total + model.types + 1)).alias("base_score"),
-        F.sum(part("score", model.rare_total + model.rare_types + 1)).alias("score"),
+        F.sum(part("base", F.lit(float(model.total + model.types + 1)))).alias("base_score"),
+        F.sum(part("score", hashed_size)).alias("score"),
     ).withColumnRenamed("id", id_column)
 
 
