@@ -133,8 +133,9 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _rows(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
-    last = F.lit((1 << 63) - 1)
-    return docs.select(F.coalesce(F.col(id_column).cast("long"), last).alias("id"), F.col(text_column).cast("string").alias("text"), *more)
+    text = F.col(text_column).cast("string")
+    own = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)  # rows without an id come last, each text as a document of its own
+    return docs.select(F.coalesce(F.col(id_column).cast("long"), own).alias("id"), text.alias("text"), *more)
 
 
 def without_repeats(
@@ -142,13 +143,15 @@ def without_repeats(
 ) -> DataFrame:
     """Per input row: the id column, ``n_words``, ``n_removed``, ``kept`` (the words left, joined by one space) and ``carried`` (a struct of the columns named).
 
-    A null text has no words. Rows that share an id (a null one counts as the
-    largest) are versions of one document: they never repeat each other at the
-    same place, and a span found in one is removed from all.
+    A null text has no words. Rows that share an id are versions of one
+    document: they never repeat each other at the same place, and a span found
+    in one is removed from all. Rows without an id come after all others, in
+    the order of their texts' hashes; only those of equal text share a document.
     """
     spans = repeated_spans(docs, id_column, text_column, window)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "words")).alias("spans"))
-    carried = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("struct<none:int>")
+    row = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("struct<none:int>")
+    carried = F.struct(F.col(id_column).cast("long").alias("id"), row.alias("row"))
     rows = _rows(docs, id_column, text_column, carried.alias("carried")).join(spans, "id", "left").select(
         "id", "text", "carried", F.col("spans.start").alias("starts"), F.col("spans.words").alias("lengths"))
 
@@ -170,7 +173,7 @@ def without_repeats(
                 ["id", "n_words", "n_removed", "kept", "carried"])
 
     done = rows.mapInArrow(remove, f"id long, n_words long, n_removed long, kept string, carried {rows.schema['carried'].dataType.simpleString()}")
-    return done.withColumn("id", F.nullif("id", F.lit((1 << 63) - 1))).withColumnRenamed("id", id_column)
+    return done.select(F.col("carried.id").alias(id_column), "n_words", "n_removed", "kept", F.col("carried.row").alias("carried"))
 
 
 def kept_text_digests(spark: SparkSession, source_dir: str) -> DataFrame:
