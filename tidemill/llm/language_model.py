@@ -75,6 +75,7 @@ class Model:
     total: int = 0
     types: int = 0
     hashed_sizes: tuple[float, ...] = (1.0,) * HASHED
+    part: float = 0.45  # of each weight that counts, as three features share the softmax; chosen on a split of training texts
 
     def common(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slot = _slot(tokens)
@@ -221,8 +222,8 @@ class ClassOdds:
                 levels.append(np.frombuffer(pa.decompress(weights, decompressed_size=len(places[-1]), codec="zstd", asbytes=True), np.uint8))
         place = np.concatenate(places)
         self.row, self.kind = (place >> np.uint64(5)).astype(np.int64), (place & np.uint64(31)).astype(np.int64)
-        # a third of each weight, as three features share the softmax; classes never seen with a feature keep a weight of zero
-        self.weight = ((np.concatenate(levels).astype(np.float32) - LEVELS // 2) * (GRAIN / 3)).astype(np.float32)
+        # classes never seen with a feature keep a weight of zero
+        self.weight = ((np.concatenate(levels).astype(np.float32) - LEVELS // 2) * (GRAIN * model.part)).astype(np.float32)
         self.start = np.searchsorted(self.row, np.arange(len(keys) + 1))
         self.prior = np.log(model.shares).astype(np.float32)
         # single words have few features with many classes, so their weights are spread out once
