@@ -163,13 +163,22 @@ def test_year_over_year_skips_gaps_and_sets_nulls_last(spark):
 @pytest.mark.parametrize("name", [
     "EQUITY_BY_INDUSTRY", "EQUITY_GRAND_TOTAL", "TOTAL_BY_VARIABLE", "TOTAL_BY_INDUSTRY_LEVEL",
     "TOTAL_BY_INDUSTRY_YEAR", "DOLLAR_ROWS_RANKED", "TOP_BOTTOM_BY_YEAR", "SURVEY_TOP_INDUSTRIES_BY_YEAR",
-    "SURVEY_VALUE_PARSE", "SURVEY_VALUE_AUDIT", "SURVEY_YEAR_OVER_YEAR",
+    "SURVEY_VALUE_PARSE", "SURVEY_VALUE_AUDIT", "SURVEY_YEAR_OVER_YEAR", "SURVEY_LEVEL_RECONCILE",
 ])
 def test_reports_match_reference_sql(spark, sf001, name):
     job = getattr(S, name.lower() + "_job")
     assert bag(job(spark, sf001).collect()) == bag(duck(sf001).execute(getattr(S, name + "_SQL")).fetchall())
 
 
+def test_level_reconcile_tells_totals_by_code(spark):
+    millions, row = "Dollars (millions)", lambda code, value, var="Sales", level="Level 1", units="Dollars (millions)": (
+        2020, level, code, "All industries", units, "V1", var, "Cat", value, "A1")
+    rows = [row("99999", "1,000"), row("AA", "400"), row(None, "500"), row("BB", "C"), row("CC", None), row("DD", "9", level="Level 3"),
+            row("EE", "9", units=millions.lower()), row("99999", "C", "Costs"), row("AA", "7", "Costs"), row("AA", "x", None)]
+    found = S.survey_level_reconcile(spark.createDataFrame(rows, S.SURVEY_SCHEMA))
+    assert bag(found.collect()) == bag([(2020, "Sales", 1000, 900, -100, 1), (2020, "Costs", None, 7, None, 0), (2020, None, None, None, None, 0)])
+
+
 def test_name_variants(spark):
     rows = [(2020, "A", "1", "Dollars", n, "Level 1") for n in ["Mining", "MINING", " mining", "Printing", None]]
     got = [tuple(r) for r in S.survey_name_variants(survey_rows(spark, rows)).collect()]

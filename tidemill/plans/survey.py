@@ -67,6 +67,8 @@ EQUITY_INDUSTRIES = ("mining", "printing", "construction")
 BILLION = 1_000_000_000
 DOLLARS = "Dollars"
 MARKERS = ("C",)
+# The all-industries check: amounts in millions, the industry level that adds up to the total, and the total's own code.
+MILLIONS, TOP_LEVEL, TOTAL_CODE = "Dollars (millions)", "Level 1", "99999"
 
 NAME, LEVEL, VARIABLE, UNITS, VALUE = (
     "Industry_name_NZSIOC",
@@ -283,6 +285,23 @@ def survey_value_audit(survey: DataFrame, markers: Sequence[str] = MARKERS) -> D
     )
 
 
+def survey_level_reconcile(survey: DataFrame, units: str = MILLIONS, level: str = TOP_LEVEL, total_code: str = TOTAL_CODE,
+                           markers: Sequence[str] = MARKERS) -> DataFrame:
+    """Per year and variable, the reported all-industries amount beside the sum of the top-level industries that make it up.
+
+    Amounts hidden behind a marker are missing from ``parts_sum``; ``n_hidden`` counts them. A sum
+    without any number is NULL, and so is the difference then. Industries are told apart by code, never by name.
+    """
+    kept = survey_value_parse(survey.filter(equals(**{UNITS: units, LEVEL: level})), markers)
+    total = F.coalesce(F.col("Industry_code_NZSIOC") == total_code, F.lit(False))
+    sums = kept.groupBy("Year", VARIABLE).agg(
+        F.sum(F.when(total, F.col("value_num"))).alias("reported"),
+        F.sum(F.when(~total, F.col("value_num"))).alias("parts_sum"),
+        F.count_if(~total & (F.col("value_status") == MARKER)).alias("n_hidden"),
+    )
+    return sums.select("Year", VARIABLE, "reported", "parts_sum", (F.col("parts_sum") - F.col("reported")).alias("difference"), "n_hidden")
+
+
 def survey_name_variants(survey: DataFrame) -> DataFrame:
     """Industry names that differ only in case or surrounding white space, with their spellings."""
     keyed = survey.filter(F.col(NAME).isNotNull()).select(
@@ -416,6 +435,11 @@ def survey_value_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey_value_audit(read_survey(spark, source_dir))
 
 
+def survey_level_reconcile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-industries amounts of the stored survey table against the sum of their parts."""
+    return survey_level_reconcile(read_survey(spark, source_dir))
+
+
 def survey_name_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Industry name variants of the stored survey table."""
     return survey_name_variants(read_survey(spark, source_dir))
@@ -552,6 +576,17 @@ SELECT "Units", count(*) AS n_rows,
 FROM classed GROUP BY 1
 """
 
+SURVEY_LEVEL_RECONCILE_SQL = f"""
+WITH kept AS (
+    SELECT *, coalesce("Industry_code_NZSIOC" = '99999', false) AS total FROM ({SURVEY_VALUE_PARSE_SQL})
+    WHERE "Units" = 'Dollars (millions)' AND "Industry_aggregation_NZSIOC" = 'Level 1'
+)
+SELECT "Year", "Variable_name", sum(value_num) FILTER (WHERE total) AS reported,
+       sum(value_num) FILTER (WHERE NOT total) AS parts_sum, parts_sum - reported AS difference,
+       count(*) FILTER (WHERE NOT total AND value_status = 'marker') AS n_hidden
+FROM kept GROUP BY 1, 2
+"""
+
 SURVEY_YEAR_OVER_YEAR_SQL = f"""
 WITH {_PARSED_SURVEY},
 t AS (
