@@ -53,3 +53,17 @@ def test_top_k_equals_brute_force_with_ties(spark, made):
             assert [got[q, n + 1] for n in range(5)] == [(k, score[k]) for k in best]
     assert knn.search(vectors.where("id in (0, 1)"), F.col("id") == 0).count() == 1
     assert knn.search(vectors.limit(0), F.col("id") == 0).count() == 0
+
+
+def test_small_cells_share_a_group_and_large_ones_are_split():
+    counts = np.array([8] * 64)
+    group, parts = knn.gather(counts, 1024)
+    assert set(group) == {0} and set(parts) == {1}
+    counts = np.array([3, 0, 25, 4, 4, 10, 1])
+    group, parts = knn.gather(counts, 10)
+    held = {}
+    for c in np.flatnonzero(counts):
+        for g in range(group[c], group[c] + parts[c]):
+            held.setdefault(g, []).append(int(c))
+    assert sorted(held) == list(range(len(held))) and parts[2] == 3
+    assert all(len(cells) == 1 or sum(counts[cells]) <= 10 for cells in held.values()) and [0, 3] in held.values()

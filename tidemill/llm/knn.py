@@ -39,6 +39,20 @@ def reach(query_radius: np.ndarray, counts: np.ndarray, radius: np.ndarray, pivo
     return np.where(enough.any(axis=1), bound, np.inf)
 
 
+def gather(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first group of every cell and how many groups it takes: small cells share a group of at most ``size`` queries, larger ones are split."""
+    group, parts = np.zeros(len(counts), np.int64), -(-counts // size)
+    groups, shared, room = 0, 0, 0
+    for c in np.flatnonzero(counts):
+        if parts[c] > 1:
+            group[c], groups = groups, groups + parts[c]
+            continue
+        if counts[c] > room:
+            shared, groups, room = groups, groups + 1, size
+        group[c], room = shared, room - counts[c]
+    return group, parts
+
+
 def top_scores(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the k highest scores, ties to smaller ids."""
     if len(scores) > k:
@@ -86,11 +100,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = 64,
         counts[int(side), cell], radius[int(side), cell] = n, far
     within = reach(radius[1], counts[0], radius[0], centres, k + 1) + radius[1] + slack
 
-    # Query cells are gathered into groups of about group_size; a larger cell is split over several.
-    parts = np.maximum(1, -(-counts[1] // group_size))
-    group = np.cumsum(counts[1]) // group_size + np.cumsum(parts) - parts
-    group = np.unique(group, return_inverse=True)[1] if (parts == 1).all() else np.cumsum(parts) - parts
-    groups = int((group + parts).max())
+    group, parts = gather(counts[1], group_size)
+    groups = max(1, int((group + parts).max()))
     spread = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
