@@ -20,6 +20,9 @@ from tidemill.llm.components import connected_components, cut, local_roots
 from tidemill.llm.vectors import matrix, sample, usable
 from tidemill.session import table_path
 
+#: Fewest vectors of a block, the memory that one may take, and the cosines computed at once.
+LEAST_BLOCK, BLOCK_BYTES, STEP = 2048, 16 << 20, 1 << 22
+
 
 def unit(x: np.ndarray) -> np.ndarray:
     x = x / np.abs(x).max(axis=1, keepdims=True)  # keeps squares of very small or large components in range
@@ -45,10 +48,17 @@ def _visits(x: np.ndarray, centres: np.ndarray, home: np.ndarray, cosine: float)
     return near - near[np.arange(len(x)), home][:, None] >= -(np.sqrt(1 - cosine**2) + 1e-9) * apart
 
 
-def links(vectors: DataFrame, cosine: float = 0.95, block: int = 2048, cells: int = 1024, sample_size: int = 20_000) -> DataFrame:
-    """Of rows ``id``, ``vector``: partial counts ``n`` of links at or above the cosine, and links to ``root`` that connect the same groups."""
+def links(vectors: DataFrame, cosine: float = 0.95, block: int | None = None, cells: int = 1024, sample_size: int = 20_000) -> DataFrame:
+    """Of rows ``id``, ``vector``: partial counts ``n`` of links at or above the cosine, and links to ``root`` that connect the same groups.
+
+    Unless given, ``block`` is as many vectors as the memory of a block allows, as each vector may visit half of all
+    blocks. Only where the tasks would then be too few for the cluster are blocks smaller.
+    """
     n = vectors.count()
     some = sample(vectors, sample_size)
+    if block is None:
+        busy = -(-n // (2 * vectors.sparkSession.sparkContext.defaultParallelism))
+        block = max(LEAST_BLOCK, min(busy, BLOCK_BYTES // (8 * some.shape[1])))
     centres = spherical_kmeans(unit(some), min(cells, -(-n // block))) if len(some) else np.zeros((1, 1))
 
     def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +87,12 @@ def links(vectors: DataFrame, cosine: float = 0.95, block: int = 2048, cells: in
                     [pa.array(to), pa.array(to != own[row]), *(c.take(pa.array(row)) for c in part.columns)], ["block", "visitor", "id", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, parts = None, []
+        now, step = None, max(1, STEP // block)
         for batch in batches:
             edges = [0, *(np.flatnonzero(np.diff(batch.column("block").to_numpy())) + 1), batch.num_rows]
             for a, b in zip(edges, edges[1:]):
-                for at in range(a, b, 1024):
-                    part = batch.slice(at, min(1024, b - at))
+                for at in range(a, b, step):
+                    part = batch.slice(at, min(step, b - at))
                     key = part.column("block")[0].as_py()
                     if key != now:
                         if now is not None:
@@ -117,8 +127,9 @@ class _Block:
         self.ids = np.concatenate([p.column("id").to_numpy() for p in self.parts]) if self.parts else np.zeros(0, np.int64)
         self.x = np.concatenate([unit(matrix(p)) for p in self.parts]) if self.parts else None
         self.n, self.root, self.parts = np.zeros(len(self.ids), np.int64), np.arange(len(self.ids)), []
-        for at in range(0, len(self.ids), 1024):
-            near = self.x[at : at + 1024] @ self.x.T >= self.cosine
+        step = max(1, STEP // max(1, len(self.ids)))
+        for at in range(0, len(self.ids), step):
+            near = self.x[at : at + step] @ self.x.T >= self.cosine
             near[np.arange(len(near)), np.arange(at, at + len(near))] = False
             self.n += near.sum(axis=0)
             a, b = np.nonzero(near)
