@@ -121,7 +121,7 @@ PRICES = [
     ("Rp1.299.000", 1299000), ("Rp2,5jt", 2500000), ("Rp3jt", 3000000), ("Rp1,5jt - Rp2jt", 1500000),
     ("Rp1.5jt", 15000000), ("Rp4,1jt", 4100000), ("Rp100.000 - Rp200.000", 100000),
     ("Rp900.000 - Rp1,2jt", 900000), ("Rp1,5 - 2jt", 1500000), ("Rp900rb", None), ("Hubungi Penjual", None),
-    ("Rp", None), (" Rp0,4jt ", 400000), (None, None),
+    ("Rp", None), (" Rp0,4jt ", 400000), ("Rp2,5jt/pcs", 2500000), ("Rp2,5/jt", None), (None, None),
 ]
 
 

@@ -6,8 +6,8 @@ Price rules, for a text ``t`` such as ``Rp1.299.000``, ``Rp2,5jt`` or ``Rp1,5jt
 
 * every ``Rp`` and ``.`` is dropped (dots group thousands), surrounding space ignored;
 * ``a`` is the part before the first `` - `` (the low end of a range), or all of it;
-* ``a`` ending in ``jt`` (million) is a number with a decimal comma times 1,000,000,
-  computed exactly and cut to whole rupiah (``Rp4,1jt`` is 4100000);
+* ``a`` holding ``jt`` (million) is the number before it, with a decimal comma, times 1,000,000,
+  computed exactly and cut to whole rupiah (``Rp4,1jt`` is 4100000, ``Rp2,5jt/pcs`` is 2500000);
 * otherwise, when ``t`` holds ``jt`` and ``a`` read with a decimal comma is below
   1000, the suffix is shared: ``Rp1,5 - 2jt`` is 1500000;
 * otherwise ``a`` must be plain digits;
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.numbers import strip_space
 
 MILLION = 1_000_000
-_JT_NUMBER = r"(?U)^[0-9]+(,[0-9]+)?\s*jt$"
+_JT_NUMBER = r"(?U)^[0-9]+(,[0-9]+)?\s*jt"
 _COMMA_NUMBER = r"^[0-9]+(,[0-9]+)?$"
 _DIGITS = r"^[0-9]+$"
 _RATING_NUMBER = r"^\s*[0-9]+(\.[0-9]+)?\s*$"
