@@ -239,3 +239,18 @@ def test_streams_without_messages(spark, tmp_path_factory, tmp_out):
     assert J.stream_quarantine(spark, none, f"{tmp_out}/q", f"{tmp_out}/c4").count() == 0
     assert J.stream_raw_archive(spark, none, f"{tmp_out}/a", f"{tmp_out}/c5").count() == 0
     assert [r.n_rows for r in J.activity_stream_run(spark, none, f"{tmp_out}/all").collect()] == [0] * 6
+
+
+def test_a_payload_is_parsed_once_per_route(spark):
+    rows = decode_route(spark.createDataFrame(FILES[0], MESSAGE_SCHEMA), "ratings")
+    # Three times in all: twice inside other values, to find text behind the document.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 3
+
+
+def test_a_batch_writes_few_files_per_day(spark, tmp_out):
+    # Events made up for the test, those of two days mixed in every task.
+    rows = spark.range(0, 2000, 1, 16).selectExpr(
+        "id AS event_id", "timestamp_seconds(86400 * (id % 2)) AS ts", "id AS movieId", "'a' AS title", "'b' AS genres")
+    typed_tables.write_batch(rows, tmp_out, 0)
+    stored = typed_tables.read_typed_rows(spark, tmp_out, "movies")
+    assert stored.count() == 2000 and len(stored.inputFiles()) == 2
