@@ -83,6 +83,8 @@ LISTING_SCHEMA = StructType(
 CSV_EXPORT_SCHEMA = StructType([StructField("row_index", LongType())] + LISTING_SCHEMA.fields)
 EXPORT_ORDER = ("crawl_id", "category", "page_no", "page_id", "card_pos")
 PAGE_KEYS = ("page_id", "crawl_id", "category", "page_no")
+#: Pages whose cards a Python worker holds at once.
+PAGES_AT_ONCE = 32
 
 
 def read_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,10 +116,11 @@ def parse_pages(pages: DataFrame, html_col: str = "html", selectors: dict | None
 
         card_type = to_arrow_type(ArrayType(CARD_STRUCT, False))
         for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            cards = pa.array([extract(h, selectors) for h in htmls], type=card_type)
-            columns = [batch.column(f.name) for f in keep] + [cards]
-            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in keep] + ["cards"])
+            # A batch may hold thousands of pages; only a few are unpacked at a time.
+            for part in (batch.slice(k, PAGES_AT_ONCE) for k in range(0, batch.num_rows, PAGES_AT_ONCE)):
+                cards = pa.array([extract(h.as_py(), selectors) for h in part.column(html_col)], type=card_type)
+                columns = [part.column(f.name) for f in keep] + [cards]
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in keep] + ["cards"])
 
     return pages.mapInArrow(walk, out_schema)
 
