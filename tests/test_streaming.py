@@ -181,6 +181,18 @@ def test_window_stats_count_a_message_exactly_at_the_limit(spark, tmp_path_facto
     assert got.agg(F.sum("n_ratings")).first()[0] == 2
 
 
+def test_window_state_lies_in_few_partitions(spark, source, tmp_out):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        J.stream_window_stats(spark, source, f"{tmp_out}/stats", f"{tmp_out}/cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [name for name in os.listdir(f"{tmp_out}/cp/state/0") if name.isdigit()]
+    assert 0 < len(kept) <= max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_catalog_merge_replaces_adds_and_keeps(spark, source, tmp_out):
     movies = spark.createDataFrame([(10, "Old Film (2023)", "War"), (20, "Other (1999)", "Drama")], "movieId bigint, title string, genres string")
     links = spark.createDataFrame([(11, "0000001", 5), (20, "0000002", 6)], "movieId bigint, imdbId string, tmdbId bigint")

@@ -14,7 +14,9 @@ The runs here use ``availableNow`` triggers: process what the source holds, then
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ from tidemill.streaming.typed_tables import create_typed_table, new_events, read
 
 WINDOW_SIZE = "1 day"
 WINDOW_DELAY = "1 hour"
+#: A session may start before its executors do, and would then count few of them.
+LEAST_STATE_PARTITIONS = 8
 
 # Declared, as a table without files yet has no columns to infer.
 QUARANTINE_SCHEMA = "event_id long, ts timestamp, kind string, payload string, reason string"
@@ -58,6 +62,21 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in as many partitions as tasks can run at once.
+
+    Each partition writes files of its own for every operator and micro-batch, which takes longer than the work
+    on a small state. A query takes the setting over when it starts, and its checkpoint keeps it.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(before), max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _batch_sink(df: DataFrame, checkpoint: str, write_batch, output_mode: str = "append") -> StreamingQuery:
     return (
         df.writeStream.foreachBatch(write_batch)
@@ -179,7 +198,8 @@ def window_stats_query(spark: SparkSession, source: MessageSource, out_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return _batch_sink(ratings, checkpoint, write_batch, output_mode="update")
+    with _few_state_partitions(spark):
+        return _batch_sink(ratings, checkpoint, write_batch, output_mode="update")
 
 
 def read_window_stats(spark: SparkSession, out_dir: str) -> DataFrame:
