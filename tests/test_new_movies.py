@@ -48,6 +48,12 @@ def test_scores_equal_brute_force(spark, sizes):
     assert bag(found.collect()) == bag(expected(ratings, movies, tags, 4))
 
 
+def test_of_equal_movies_only_those_that_win_ties_are_scored(spark):
+    films = [(m, t) for m in range(1, 40) for t in (["genre War", "tag slow"] if m % 2 else ["genre War"])] + [(m, None) for m in range(40, 50)]
+    kept = new_movies.without_outdone(spark.createDataFrame(films, "movieId long, trait string"), 2)
+    assert bag(kept.collect()) == bag([r for r in films if r[0] in (36, 37, 38, 39, 48, 49)])
+
+
 def test_without_new_movies_or_ratings(spark):
     table = lambda rows, schema: spark.createDataFrame(rows, schema)
     tags = table([], "movieId long, tag string")

@@ -82,19 +82,29 @@ def _best_of_block(n: int):
     return solve
 
 
+def without_outdone(films: DataFrame, n: int) -> DataFrame:
+    """The rows (``movieId``, ``trait``) of movies that can be among a user's ``n`` best.
+
+    Movies with the same traits suit a user equally well, and ties go to the larger ``movieId``, so only the ``n`` largest of them can.
+    """
+    sets = films.groupBy("movieId").agg(F.sort_array(F.collect_set("trait")).alias("traits"))
+    return top_k_per_group(sets, ["traits"], [F.desc("movieId")], n).select("movieId", F.explode_outer("traits").alias("trait"))
+
+
 def new_movie_recommendations(ratings: DataFrame, movies: DataFrame, tags: DataFrame, n: int = 10, neutral: float = NEUTRAL,
                               block_movies: int = BLOCK_MOVIES, task_tastes: int = TASK_TASTES) -> DataFrame:
     """For every user with a rating, the ``n`` unrated catalog movies that suit the user's tastes best.
 
     ``ratings`` holds one row per user and movie. A movie's score is the user's mean rating plus the mean taste for its traits;
     ties go to the larger ``movieId``. Blocks of new movies meet parts of the users, and each such task returns the best
-    of its block, so pairs of users and movies are never written out. Only traits that new movies carry are looked at.
+    of its block, so pairs of users and movies are never written out. Only traits that new movies carry are looked at, and
+    of new movies with the same traits only the ``n`` that win ties.
     """
     checkpoint_root(ratings.sparkSession)
     ratings = ratings.where("userId IS NOT NULL AND rating IS NOT NULL").select("userId", "movieId", "rating")
     rated = ratings.select("movieId").distinct()
     traits = movie_traits(movies, tags).checkpoint()
-    films = movies.join(rated, "movieId", "left_anti").select("movieId").join(traits, "movieId", "left").checkpoint()
+    films = without_outdone(movies.join(rated, "movieId", "left_anti").select("movieId").join(traits, "movieId", "left"), n).checkpoint()
     wanted = join_uneven(traits, films.select("trait").distinct(), "trait", ["movieId"], "left_semi")
     tastes = user_tastes(ratings, wanted, neutral).checkpoint()
 
