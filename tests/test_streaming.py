@@ -259,6 +259,12 @@ def test_a_payload_is_parsed_once_per_route(spark):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 3
 
 
+def test_a_payload_is_parsed_once_for_the_counts(spark):
+    counts = J.stream_kind_counts(spark.createDataFrame(ALL, MESSAGE_SCHEMA))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 3
+    assert counts.agg(F.sum("n_messages"), F.sum("n_quarantined")).first()[:] == (13, 4)
+
+
 def test_a_batch_writes_few_files_per_day(spark, tmp_out):
     # Events made up for the test, those of two days mixed in every task.
     rows = spark.range(0, 2000, 1, 16).selectExpr(

@@ -31,6 +31,7 @@ from tidemill.streaming.messages import (
     ROUTES,
     MessageSource,
     decode_route,
+    payload_object,
     quarantine,
     quarantine_reason,
     utc_day,
@@ -251,7 +252,8 @@ def activity_stream_run(spark: SparkSession, source: MessageSource, out_dir: str
 
 def stream_kind_counts(messages: DataFrame) -> DataFrame:
     """Per (UTC day of ts, kind): messages, distinct events and quarantined rows."""
-    classed = messages.withColumn("__q", quarantine_reason().isNotNull()).withColumn("day", utc_day("ts"))
+    parsed = messages.withColumn("__doc", F.explode(F.array(payload_object())))  # once, not for each condition on it
+    classed = parsed.withColumn("__q", quarantine_reason(F.col("__doc")).isNotNull()).withColumn("day", utc_day("ts"))
     return classed.groupBy("day", "kind").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_distinct("event_id").alias("n_events"),
