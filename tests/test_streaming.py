@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,6 +244,19 @@ def test_backfill_repairs_the_tables_and_a_second_run_adds_nothing(spark, source
     assert J.read_typed_table(spark, f"{tmp_out}/tables", "ratings").count() == whole["ratings"].count()
 
 
+def test_backfill_repairs_all_tables_at_once(spark, source, tmp_out, monkeypatch):
+    J.stream_raw_archive(spark, source, f"{tmp_out}/archive", f"{tmp_out}/cp")
+    together, create = Barrier(4, timeout=20), backfill.create_typed_table
+
+    def create_when_all_have_begun(*args):
+        together.wait()
+        create(*args)
+
+    monkeypatch.setattr(backfill, "create_typed_table", create_when_all_have_begun)
+    report = backfill.archive_backfill(spark, f"{tmp_out}/archive", f"{tmp_out}/tables").collect()
+    assert {r.kind: r.n_added for r in report if str(r.day) == "2024-03-01"} == {"ratings": 3, "tags": 1, "movies": 1, "links": 1}
+
+
 def test_streams_without_messages(spark, tmp_path_factory, tmp_out):
     none = write_files(spark, str(tmp_path_factory.mktemp("in")), [])
     assert {k: t.count() for k, t in J.stream_load_tables(spark, none, f"{tmp_out}/t", f"{tmp_out}/c1").items()} == dict.fromkeys(["ratings", "tags", "movies", "links"], 0)
